@@ -1,0 +1,32 @@
+"""Joins against small tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup may have and still be broadcast to every task.
+BROADCAST_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialise a small table once and mark it for broadcast.
+
+    The table is computed a single time and at most ``max_rows + 1`` rows
+    come back. When it fits, it returns as a local relation with a broadcast
+    hint; otherwise the original plan comes back for a shuffle join, which
+    adaptive execution may still turn into a broadcast at run time.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    local = df.sparkSession.createDataFrame(rows, df.schema)
+    return F.broadcast(local)
+
+
+def require_unique_key(df: DataFrame, key: str, what: str) -> None:
+    """Fail when a key value has two or more rows."""
+    dup = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").limit(1)
+    found = dup.collect()
+    if found:
+        raise ValueError(f"{what}: {key} {found[0][0]} has {found[0][1]} rows; lookup is ambiguous")
