@@ -105,3 +105,18 @@ def year_month(t: Column | str) -> Column:
 
 def month_starts(year: int) -> list[str]:
     return [f"{year:04d}-{m:02d}" for m in range(1, 13)]
+
+
+def hour_start(t: Column | str) -> Column:
+    """The wall-clock time truncated to the hour, still timestamp_ntz.
+
+    ``date_trunc`` would return a zoned timestamp; subtracting the minutes
+    and seconds keeps the value on the wall clock.
+    """
+    t = F.col(t) if isinstance(t, str) else t
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.second(t))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from start to end on the wall clock."""
+    return F.timestamp_diff("SECOND", start, end)

@@ -36,11 +36,22 @@ def rows_of(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 6) -> None:
-    """The Spark DataFrame and the DuckDB query give the same multiset of rows."""
-    ours = sorted((_key(r, digits) for r in rows_of(spark_df)), key=repr)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 4) -> None:
+    """The Spark DataFrame and the DuckDB query give the same multiset of rows.
+
+    Rows are lined up by their values with floats rounded, then floats are
+    compared with a relative tolerance.
+    """
+    ours = sorted(rows_of(spark_df), key=lambda r: repr(_key(r, digits)))
     con = duck_connection(folder)
-    theirs = sorted((_key(r, digits) for r in con.sql(sql).fetchall()), key=repr)
+    theirs = sorted(con.sql(sql).fetchall(), key=lambda r: repr(_key(r, digits)))
     assert len(ours) == len(theirs), f"{len(ours)} rows against {len(theirs)}"
     for a, b in zip(ours, theirs):
-        assert a == b, f"{a} != {b}"
+        a, b = _key(a, 12), _key(b, 12)
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
