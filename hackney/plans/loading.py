@@ -359,3 +359,27 @@ SELECT g.service, g.source_month, coalesce(c.files, 0) AS files, coalesce(c.rows
   coalesce(c.files, 0) > 0 AS present
 FROM grid g LEFT JOIN counts c USING (service, source_month)
 """
+
+
+def land_monthly_files(
+    spark: SparkSession, folder: str, lake: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Land every raw monthly file of each service in the lake; return the manifest."""
+    from hackney.sources.lake import lake_manifest, land_service
+
+    lake = lake or scratch_path(spark, "lake")
+    for service in ALL_SERVICES:
+        land_service(raw_trips(spark, folder, service), lake, service, fmt)
+    return lake_manifest(spark, lake, ALL_SERVICES, fmt)
+
+
+LAND_MONTHLY_FILES_SQL = r"""
+WITH raw AS (
+  SELECT 'green' AS service, source_file FROM green_trips_raw
+  UNION ALL SELECT 'yellow', source_file FROM yellow_trips_raw
+  UNION ALL SELECT 'fhv', source_file FROM fhv_trips_raw
+)
+SELECT service, regexp_extract(source_file, '_tripdata_([0-9]{4}-[0-9]{2})', 1) AS source_month,
+  count(DISTINCT source_file) AS files, count(*) AS landed_rows
+FROM raw GROUP BY ALL
+"""

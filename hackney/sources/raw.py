@@ -22,3 +22,23 @@ def raw_trips(spark: SparkSession, folder: str, service: str) -> DataFrame:
 
 def raw_zones(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ZONE_RAW_TABLE)
+
+
+def raw_trips_from_csv(spark: SparkSession, location: str, service: str) -> DataFrame:
+    """A service's monthly CSV files under ``location``, bound by header name."""
+    from hackney.sources.csv_files import read_csv_by_header
+    from hackney.specs import SERVICES
+
+    spec = SERVICES[service]
+    optional = tuple(f.raw for f in spec.fields if f.optional)
+    return read_csv_by_header(
+        spark, location, spec.raw_schema(), optional=optional, pattern=f"{spec.file_prefix}*.csv*"
+    )
+
+
+def raw_zones_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The zone lookup file as text columns, under whichever header spelling it has."""
+    from hackney.sources.csv_files import CSV_READ_OPTIONS
+
+    zones = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", False).csv(path)
+    return zones
