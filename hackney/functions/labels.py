@@ -120,3 +120,27 @@ def hour_start(t: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end on the wall clock."""
     return F.timestamp_diff("SECOND", start, end)
+
+
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(t: Column | str) -> Column:
+    """A wall-clock timestamp_ntz as the timestamp of the same reading in UTC.
+
+    Event-time operators (watermarks, time windows) need a zoned timestamp.
+    Going through epoch seconds keeps the hour boundaries on the wall clock
+    whatever the session time zone.
+    """
+    t = F.col(t) if isinstance(t, str) else t
+    seconds = F.timestamp_diff("SECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), t)
+    return F.timestamp_seconds(seconds)
+
+
+def instant_wall_clock(ts: Column | str) -> Column:
+    """Inverse of ``wall_clock_instant``: back to timestamp_ntz."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.unix_seconds(ts)
+    return F.lit(EPOCH_TEXT).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)")
+    )
