@@ -371,7 +371,7 @@ d AS (
   SELECT pickup_location_id, CAST(pickup_time AS DATE) AS pickup_date, count(*) AS trips
   FROM trips WHERE pickup_time IS NOT NULL AND pickup_location_id IS NOT NULL GROUP BY ALL
 )
-SELECT a.pickup_location_id, a.pickup_date, a.trips, sum(b.trips) AS trips_7d
+SELECT a.pickup_location_id, a.pickup_date, a.trips, CAST(sum(b.trips) AS BIGINT) AS trips_7d
 FROM d a JOIN d b ON a.pickup_location_id = b.pickup_location_id
   AND b.pickup_date BETWEEN a.pickup_date - INTERVAL 6 DAY AND a.pickup_date
 GROUP BY a.pickup_location_id, a.pickup_date, a.trips
@@ -401,7 +401,7 @@ h AS (
   FROM trips WHERE pickup_time IS NOT NULL AND pickup_location_id IS NOT NULL GROUP BY ALL
 )
 SELECT pickup_location_id, first(hour ORDER BY trips DESC, hour) AS peak_hour,
-  max(trips) AS peak_trips, sum(trips) AS trips
+  max(trips) AS peak_trips, CAST(sum(trips) AS BIGINT) AS trips
 FROM h GROUP BY pickup_location_id
 """
 )

@@ -325,7 +325,7 @@ codes AS (
 SELECT service, source_month,
   first(code ORDER BY n DESC, code) FILTER (WHERE code IS NOT NULL) AS rate_code_mode,
   coalesce(max(n) FILTER (WHERE code IS NOT NULL), 0) AS mode_rows,
-  coalesce(sum(n) FILTER (WHERE code IS NULL), 0) AS missing_rows
+  CAST(coalesce(sum(n) FILTER (WHERE code IS NULL), 0) AS BIGINT) AS missing_rows
 FROM codes GROUP BY ALL
 """
 )
