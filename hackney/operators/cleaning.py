@@ -1,8 +1,7 @@
 """Row-cleaning operators shared by the three trip pipelines.
 
-Each function maps a DataFrame to a DataFrame and adds no action of its
-own, except ``impute_monthly_mode``, which materialises the small table of
-monthly modes so that it can be broadcast with a checked size.
+Each function maps a DataFrame to a DataFrame and runs no action of its
+own, so a whole service's cleaning is one lazy plan for Catalyst.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from hackney.functions.values import (
     strict_time,
     text_or_null,
 )
-from hackney.operators.lookup import small_side
 from hackney.specs import (
     DOUBLE,
     INT,
@@ -42,6 +40,10 @@ FILE_SERVICE = r"^(?:.*/)?([A-Za-z0-9]+)_tripdata_"
 # Months per year times a generous number of years: more distinct months
 # than this in one load means the input is not a set of monthly files.
 MAX_MONTHS = 12 * 200
+# A file month is YYYY-MM text, so a table keyed by it has at most
+# 10,000 years x 100 month codes rows, a few tens of megabytes at worst:
+# small enough to broadcast without measuring it first.
+MONTH_KEYS_BOUND = 10_000 * 100
 
 
 def file_month(source_file: Column | str = SOURCE_FILE) -> Column:
@@ -114,15 +116,20 @@ def monthly_modes(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def impute_monthly_mode(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Fill missing values with the source month's most frequent value."""
+    """Fill missing values with the source month's most frequent value.
+
+    The modes come from a partial aggregate over the same scan and are
+    broadcast back: one row per file month, whose YYYY-MM key bounds the
+    table's size (``MONTH_KEYS_BOUND``), so the trip rows never shuffle for
+    the fill and no separate job runs first.
+    """
     columns = list(columns)
     if not columns:
         return df
     modes = monthly_modes(df, columns).select(
         SOURCE_MONTH, *[F.col(c).alias(f"__mode_{c}") for c in columns]
     )
-    modes = small_side(modes, MAX_MONTHS)
-    filled = df.join(modes, SOURCE_MONTH, "left")
+    filled = df.join(F.broadcast(modes), SOURCE_MONTH, "left")
     return filled.select(
         *[
             F.coalesce(F.col(c), F.col(f"__mode_{c}")).alias(c) if c in columns else F.col(c)
