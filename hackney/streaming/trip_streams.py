@@ -7,14 +7,18 @@ stopped job started again with the same checkpoint resumes where it left
 off, with nothing lost or counted twice, because file sinks and the
 snapshot tables below commit per micro-batch.
 
-Row cleaning is the batch pipeline's, applied per row: missing tokens,
-integer text, the positive filter, time parsing and the season. Whole-row
-dedup within a file month becomes streaming ``dropDuplicates`` on the same
-columns, whose state lives in the checkpoint.
+Two ways of cleaning a stream are used. Jobs whose answer does not depend
+on the rate-code fill apply the row cleaning per row and turn the whole-row
+dedup into streaming ``dropDuplicates``, whose state lives in the
+checkpoint. Jobs whose answer must equal the batch load exactly recompute
+the file months each micro-batch touches with the batch pipeline
+(``recompute_months_on_arrival``), because the fill needs a whole month.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +35,7 @@ from hackney.operators.cleaning import (
     positive_filter,
 )
 from hackney.operators.zones import zone_lookup
-from hackney.plans.trips import DEFAULT_YEAR
+from hackney.plans.trips import DEFAULT_YEAR, clean_trips
 from hackney.sources.csv_files import CSV_READ_OPTIONS
 from hackney.specs import SERVICES, SOURCE_FILE, SOURCE_MONTH, ServiceSpec
 
@@ -124,33 +128,87 @@ def dedup_yellow(
     )
 
 
-def _snapshot_sink(table_path: str):
-    """foreachBatch body writing the complete result of each micro-batch.
+def recompute_months_on_arrival(
+    spark: SparkSession,
+    landing: str,
+    spec: ServiceSpec,
+    work: str,
+    checkpoint: str,
+    per_month: Callable[[DataFrame], DataFrame],
+    files_per_batch: int = 4,
+    year: int = DEFAULT_YEAR,
+) -> StreamingQuery:
+    """Keep a per-month result exact as files land, by recomputing touched months.
 
-    Overwriting with the whole result is idempotent, so a batch replayed
-    after a restart writes the same table.
-    """
+    The rate-code fill and the whole-row dedup depend on every row of a file
+    month, and files arrive in any order, so a row-by-row stream cannot
+    apply them. Each micro-batch instead
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+    1. writes its raw rows to ``{work}/raw/batch=<id>/``, overwriting that
+       folder, so a batch replayed after a failure writes the same rows once;
+    2. cleans, with the batch pipeline, all raw rows so far of the file
+       months the batch touched (partition pruning reads only those months);
+    3. replaces those months' partitions of ``{work}/result`` with
+       ``per_month`` of the cleaned rows (dynamic partition overwrite).
 
-    return write
+    After the last file, the result equals the batch job over all files.
+    ``per_month`` must keep a ``source_month`` column.
+    """
+    raw_root = f"{work.rstrip('/')}/raw"
+    result_root = f"{work.rstrip('/')}/result"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn(SOURCE_MONTH, file_month())
+        rows.write.mode("overwrite").partitionBy(SOURCE_MONTH).parquet(f"{raw_root}/batch={batch_id}")
+        months = [r[0] for r in rows.select(SOURCE_MONTH).distinct().collect()]
+        if not months:
+            return
+        stored = spark.read.parquet(raw_root).where(F.col(SOURCE_MONTH).isin(*months))
+        raw_rows = stored.select(SOURCE_FILE, *[f.name for f in spec.raw_schema(False).fields])
+        cleaned = clean_trips(raw_rows, spec, year)
+        (
+            per_month(cleaned)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SOURCE_MONTH)
+            .parquet(result_root)
+        )
+
+    stream = trip_file_stream(spark, landing, spec, files_per_batch)
+    return _start(stream, checkpoint, lambda w: w.foreachBatch(process).start())
+
+
+def month_results(spark: SparkSession, work: str) -> DataFrame:
+    return spark.read.parquet(f"{work.rstrip('/')}/result")
+
+
+def _hourly_counts_per_month(cleaned: DataFrame) -> DataFrame:
+    return (
+        cleaned.where(F.col("pickup_time").isNotNull() & F.col("pickup_location_id").isNotNull())
+        .groupBy(SOURCE_MONTH, "pickup_location_id", hour_start("pickup_time").alias("hour_start"))
+        .agg(F.count("*").alias("trips"))
+    )
 
 
 def hourly_zone_counts(
-    spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession, landing: str, work: str, checkpoint: str, files_per_batch: int = 4
 ) -> StreamingQuery:
-    """Running yellow pickups per pickup location and clock hour; late trips still count."""
-    use_rocksdb_state(spark)
-    spec = SERVICES["yellow"]
-    trips = clean_stream(trip_file_stream(spark, landing, spec, files_per_batch), spec)
-    counts = (
-        trips.where(F.col("pickup_time").isNotNull() & F.col("pickup_location_id").isNotNull())
-        .groupBy("pickup_location_id", hour_start("pickup_time").alias("hour_start"))
-        .agg(F.count("*").alias("trips"))
+    """Yellow pickups per pickup location and clock hour, kept exact as files land.
+
+    No trip is dropped for arriving late: a late file recomputes its month.
+    Read the running result with ``hourly_zone_totals``.
+    """
+    return recompute_months_on_arrival(
+        spark, landing, SERVICES["yellow"], work, checkpoint, _hourly_counts_per_month, files_per_batch
     )
-    return _start(
-        counts, checkpoint, lambda w: w.foreachBatch(_snapshot_sink(table_path)).start(), "complete"
+
+
+def hourly_zone_totals(spark: SparkSession, work: str) -> DataFrame:
+    """The current pickups per location and hour, over every file month so far."""
+    return (
+        month_results(spark, work)
+        .groupBy("pickup_location_id", "hour_start")
+        .agg(F.sum("trips").cast("bigint").alias("trips"))
     )
 
 
@@ -195,33 +253,46 @@ def running_revenue_by_borough(
     spark: SparkSession,
     landings: dict[str, str],
     zones: DataFrame,
-    table_path: str,
+    work: str,
     checkpoint: str,
     files_per_batch: int = 4,
-) -> StreamingQuery:
-    """Running trips and exact money per pickup borough over green and yellow streams.
+) -> list[StreamingQuery]:
+    """Running trips and exact money per pickup borough over green and yellow files.
 
-    The zone lookup is a static, checked, broadcast table; the stream joins
-    it row by row, so the skewed pickup locations never shuffle for the join.
+    One month-recomputing stream per service writes per-month borough totals
+    under ``{work}/{service}``; the zone lookup is a static, checked,
+    broadcast table, so skewed pickup locations never shuffle for the join.
+    Read the running result with ``borough_revenue_totals``.
     """
-    use_rocksdb_state(spark)
     lookup = zone_lookup(zones).select(F.col("location_id").alias("__zone_key"), "borough")
-    parts = []
-    for service, landing in landings.items():
-        spec = SERVICES[service]
-        cleaned = clean_stream(trip_file_stream(spark, landing, spec, files_per_batch), spec)
-        parts.append(cleaned.select("pickup_location_id", "total_amount"))
-    trips = parts[0]
+
+    def per_month(cleaned: DataFrame) -> DataFrame:
+        named = cleaned.join(lookup, F.col("pickup_location_id") == F.col("__zone_key"), "left")
+        return named.groupBy(SOURCE_MONTH, "borough").agg(
+            F.count("*").alias("trips"), F.sum(cents("total_amount")).alias("total_cents")
+        )
+
+    return [
+        recompute_months_on_arrival(
+            spark,
+            landing,
+            SERVICES[service],
+            f"{work.rstrip('/')}/{service}",
+            f"{checkpoint.rstrip('/')}/{service}",
+            per_month,
+            files_per_batch,
+        )
+        for service, landing in landings.items()
+    ]
+
+
+def borough_revenue_totals(spark: SparkSession, work: str, services) -> DataFrame:
+    """Current trips and money per borough over the services' month results."""
+    parts = [month_results(spark, f"{work.rstrip('/')}/{s}") for s in services]
+    allparts = parts[0]
     for p in parts[1:]:
-        trips = trips.unionByName(p)
-    named = trips.join(F.broadcast(lookup), F.col("pickup_location_id") == F.col("__zone_key"), "left")
-    totals = named.groupBy("borough").agg(
-        F.count("*").alias("trips"), F.sum(cents("total_amount")).cast("double").alias("total_amount")
+        allparts = allparts.unionByName(p)
+    return allparts.groupBy("borough").agg(
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.sum("total_cents").cast("double").alias("total_amount"),
     )
-    return _start(
-        totals, checkpoint, lambda w: w.foreachBatch(_snapshot_sink(table_path)).start(), "complete"
-    )
-
-
-def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path)
