@@ -52,6 +52,15 @@ def _within(t: Column, first: dt.date, last: dt.date) -> Column:
     return (t >= ntz_literal(first)) & (t < ntz_literal(last + dt.timedelta(days=1)))
 
 
+def interval_contained(
+    pickup: Column | str, dropoff: Column | str, first: dt.date, last: dt.date
+) -> Column:
+    """True when both ends of the trip lie within [first, last], whole days inclusive."""
+    p = F.col(pickup) if isinstance(pickup, str) else pickup
+    d = F.col(dropoff) if isinstance(dropoff, str) else dropoff
+    return _within(p, first, last) & _within(d, first, last)
+
+
 def season_label(
     pickup: Column | str,
     dropoff: Column | str,
@@ -66,7 +75,7 @@ def season_label(
     d = F.col(dropoff) if isinstance(dropoff, str) else dropoff
     label = None
     for name, first, last in season_windows(year):
-        inside = _within(p, first, last) & _within(d, first, last)
+        inside = interval_contained(p, d, first, last)
         label = F.when(inside, name) if label is None else label.when(inside, name)
     return label.otherwise(fallback)
 
@@ -97,6 +106,12 @@ def weekday_name(n: Column | str) -> Column:
     return label.otherwise(WEEKDAY_NAMES[-1])
 
 
+def as_text(t: Column | str) -> Column:
+    """A wall-clock time as 'YYYY-MM-DD HH:MM:SS' text; null stays null."""
+    t = F.col(t) if isinstance(t, str) else t
+    return t.cast("string")
+
+
 def year_month(t: Column | str) -> Column:
     """YYYY-MM of a wall-clock timestamp, null for null."""
     t = F.col(t) if isinstance(t, str) else t

@@ -158,6 +158,11 @@ def drop_checked(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.drop(*columns)
 
 
+def replace_value(df: DataFrame, column: str, old: str, new: str) -> DataFrame:
+    """Replace one whole value of a column, such as a draft label, with another."""
+    return df.replace(old, new, subset=[column])
+
+
 def positive_filter(columns: Iterable[str]) -> Column:
     """True when every column is greater than 0; null and NaN fail."""
     cond = F.lit(True)

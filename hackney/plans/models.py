@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hackney.functions.labels import hour_start, ntz_literal, seconds_between, weekday_number
 from hackney.plans.fares import money_trips
 from hackney.plans.trips import ALL_SERVICES, DEFAULT_YEAR, all_trips, cleaned_service
+from hackney.operators.lookup import small_side
 from hackney.session import checkpoint_root
 
 SEED = 7
@@ -128,7 +129,7 @@ def fare_anomaly_scores(
     scale = scored.groupBy("rate_code_s").agg(
         (1.4826 * F.percentile_approx(F.abs("residual"), 0.5, 10_000)).alias("scale")
     )
-    scored = scored.join(F.broadcast(scale), "rate_code_s", "left")
+    scored = scored.join(small_side(scale), "rate_code_s", "left")
     score = F.abs(F.col("residual")) / F.greatest(F.col("scale"), F.lit(0.01))
     out = scored.select(
         "service", "source_month", "pickup_time", "rate_code_id", "distance",
@@ -175,6 +176,7 @@ def zone_hour_demand_forecast(
         F.hour("hour_start").alias("hour"),
         (F.col("hour_start") >= ntz_literal(cut)).alias("forecast"),
     )
+    # At most 7 x 24 rows: one per weekday and hour.
     slots = hours.where(~F.col("forecast")).groupBy("weekday", "hour").agg(F.count("*").alias("slots"))
     training = (
         hourly.where(F.col("hour_start") < ntz_literal(cut))
@@ -191,6 +193,7 @@ def zone_hour_demand_forecast(
         training.join(F.broadcast(slots), ["weekday", "hour"])
         .select("pickup_location_id", "weekday", "hour", (F.col("trips") / F.col("slots")).alias("rate"))
     )
+    # At most 31 x 24 rows: the hours of the last month.
     target_hours = hours.where("forecast").select("hour_start", "weekday", "hour")
     forecast = (
         profile.join(F.broadcast(target_hours), ["weekday", "hour"])

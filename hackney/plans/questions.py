@@ -155,6 +155,7 @@ def trip_questions_report(
     zone = top_revenue_zone_of(money, cleaned_zones(spark, folder)).select(
         "service", F.col("zone").alias("top_revenue_zone")
     )
+    # Each answer has one row per service, three at most, so all are broadcast.
     out = services
     for part in (season, period, weekday, zone):
         out = out.join(F.broadcast(part), "service", "left")
