@@ -275,3 +275,71 @@ SELECT CASE gid WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' ELSE 'total' END AS lev
   borough, zone, trips, total_amount FROM r
 """
 )
+
+
+def borough_flow_matrix(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Trips per service, file month, pickup borough and dropoff borough.
+
+    Trips whose end has no zone row, or a zone without a borough, fall in a
+    null-borough group on that side, so every cleaned trip is counted once.
+    """
+    named = trips_with_zone_names(spark, folder, year)
+    return named.groupBy("service", "source_month", "pickup_borough", "dropoff_borough").agg(
+        F.count("*").alias("trips")
+    )
+
+
+AIRPORT_ZONE = "Airports"
+
+
+def airport_trips_by_month(
+    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Trips to, from and between airport zones per service and pickup month.
+
+    A zone is an airport when its service zone is 'Airports'. Money is the
+    exact cents total of total_amount, null for services without amounts.
+    Trips with no pickup time are left out.
+    """
+    trips = all_trips(spark, folder, ALL_SERVICES, year).where(F.col("pickup_time").isNotNull())
+    lookup = zone_lookup(cleaned_zones(spark, folder))
+    named = join_zone(trips, lookup, "pickup_location_id", {"service_zone": "pickup_service_zone"})
+    named = join_zone(named, lookup, "dropoff_location_id", {"service_zone": "dropoff_service_zone"})
+    from_airport = F.coalesce(F.col("pickup_service_zone") == AIRPORT_ZONE, F.lit(False))
+    to_airport = F.coalesce(F.col("dropoff_service_zone") == AIRPORT_ZONE, F.lit(False))
+    direction = (
+        F.when(from_airport & to_airport, "between_airports")
+        .when(from_airport, "from_airport")
+        .when(to_airport, "to_airport")
+    )
+    return (
+        named.withColumn("direction", direction)
+        .where(F.col("direction").isNotNull())
+        .groupBy("service", year_month("pickup_time").alias("pickup_month"), "direction")
+        .agg(F.count("*").alias("trips"), sum_cents("total_amount").alias("total_amount"))
+    )
+
+
+BOROUGH_FLOW_MATRIX_SQL = (
+    ALL_TRIPS_SQL
+    + " SELECT t.service, t.source_month, p.borough AS pickup_borough, d.borough AS dropoff_borough, "
+    "count(*) AS trips FROM trips t LEFT JOIN zone_clean p ON t.pickup_location_id = p.location_id "
+    "LEFT JOIN zone_clean d ON t.dropoff_location_id = d.location_id GROUP BY ALL"
+)
+AIRPORT_TRIPS_BY_MONTH_SQL = (
+    ALL_TRIPS_SQL
+    + r""",
+a AS (
+  SELECT t.service, strftime(t.pickup_time, '%Y-%m') AS pickup_month, t.total_amount,
+    coalesce(p.service_zone = 'Airports', false) AS fa, coalesce(d.service_zone = 'Airports', false) AS ta
+  FROM trips t LEFT JOIN zone_clean p ON t.pickup_location_id = p.location_id
+  LEFT JOIN zone_clean d ON t.dropoff_location_id = d.location_id
+  WHERE t.pickup_time IS NOT NULL
+)
+SELECT service, pickup_month,
+  CASE WHEN fa AND ta THEN 'between_airports' WHEN fa THEN 'from_airport' ELSE 'to_airport' END AS direction,
+  count(*) AS trips,
+  CAST(sum(round(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38,17)), 2)) AS DOUBLE) AS total_amount
+FROM a WHERE fa OR ta GROUP BY ALL
+"""
+)

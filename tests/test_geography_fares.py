@@ -20,6 +20,8 @@ CASES = [
     (g.zone_rank_within_borough, g.ZONE_RANK_WITHIN_BOROUGH_SQL),
     (g.busiest_season_by_borough, g.BUSIEST_SEASON_BY_BOROUGH_SQL),
     (g.revenue_rollup_borough_zone, g.REVENUE_ROLLUP_BOROUGH_ZONE_SQL),
+    (g.borough_flow_matrix, g.BOROUGH_FLOW_MATRIX_SQL),
+    (g.airport_trips_by_month, g.AIRPORT_TRIPS_BY_MONTH_SQL),
     (f.trip_duration_summary, f.TRIP_DURATION_SUMMARY_SQL),
     (f.average_speed_by_hour, f.AVERAGE_SPEED_BY_HOUR_SQL),
     (f.tip_rate_by_payment_type, f.TIP_RATE_BY_PAYMENT_TYPE_SQL),
