@@ -77,10 +77,23 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def _conformed(self, table: str, df: DataFrame) -> DataFrame:
+        """Rows cast to the table's types, rebalanced by partition value.
+
+        Rows reach the writer from a shuffle keyed by whole rows, so without a
+        rebalance every task would write a small file into every month. The
+        rebalance hint lets adaptive execution gather each month into tasks of
+        the advisory size, splitting a month that is much larger than others.
+        """
         target = self.read(table).schema
         if df.columns != target.fieldNames():
             raise ValueError(f"{table}: columns {df.columns} differ from {target.fieldNames()}")
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
+        parts = self._partition_columns(table)
+        return out.hint("rebalance", *parts) if parts else out
+
+    def _partition_columns(self, table: str) -> list[str]:
+        columns = self.spark.catalog.listColumns(f"{self.database}.{table}")
+        return [c.name for c in columns if c.isPartition]
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows; a partitioned table receives them by partition value."""
