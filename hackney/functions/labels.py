@@ -83,7 +83,7 @@ def season_label(
 def period_of_day(t: Column | str) -> Column:
     """Night, Morning, Afternoon or Evening from the wall-clock hour.
 
-    As in the original questions, a missing time falls to Evening.
+    A missing time falls through every hour test and so gets Evening.
     """
     h = F.hour(F.col(t) if isinstance(t, str) else t)
     label = None

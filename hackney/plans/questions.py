@@ -1,4 +1,4 @@
-"""The project's questions: busiest season, period of day and weekday per
+"""The trip questions: busiest season, period of day and weekday per
 service, and the pickup zone taking the most money.
 
 Each question counts every cleaned row (repeats included), breaks ties by

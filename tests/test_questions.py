@@ -1,4 +1,4 @@
-"""The project's questions against the same questions asked of DuckDB."""
+"""The trip questions against the same questions asked of DuckDB."""
 
 from __future__ import annotations
 
