@@ -50,8 +50,15 @@ def _session_conf(spark: SparkSession, key: str, value: str):
 class Warehouse:
     """A catalog database whose tables live under one folder."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        rebalance: bool = False,
+    ):
         self.spark = spark
+        self.rebalance = rebalance
         self.location = location.rstrip("/")
         self.database = database or f"hackney_{uuid.uuid4().hex[:12]}"
         spark.sql(
@@ -77,18 +84,20 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def _conformed(self, table: str, df: DataFrame) -> DataFrame:
-        """Rows cast to the table's types, rebalanced by partition value.
-
-        Rows reach the writer from a shuffle keyed by whole rows, so without a
-        rebalance every task would write a small file into every month. The
-        rebalance hint lets adaptive execution gather each month into tasks of
-        the advisory size, splitting a month that is much larger than others.
+        """Rows cast to the table's types, optionally rebalanced by partition value.
+
+        Rows reach the writer from the dedup shuffle, so each task writes one
+        file into every month it holds; with shuffle partitions sized to the
+        data those files are large enough. A warehouse made with
+        ``rebalance=True`` adds a rebalance hint instead, so adaptive
+        execution gathers each month into tasks of the advisory size (and
+        splits an oversized month) at the cost of one more shuffle.
         """
         target = self.read(table).schema
         if df.columns != target.fieldNames():
             raise ValueError(f"{table}: columns {df.columns} differ from {target.fieldNames()}")
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
-        parts = self._partition_columns(table)
+        parts = self._partition_columns(table) if self.rebalance else []
         return out.hint("rebalance", *parts) if parts else out
 
     def _partition_columns(self, table: str) -> list[str]:
