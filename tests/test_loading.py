@@ -72,3 +72,19 @@ def test_resume_after_partial_load(spark, sf0001, scratch_dir):
     assert got == expected
     again = L.resume_load(wh, {"green": raw})
     assert sorted((r.source_month, r.rows) for r in again.collect()) == expected
+
+
+def test_rebalanced_load_writes_few_files_per_month(spark, sf0001, scratch_dir):
+    wh = Warehouse(spark, scratch_dir, rebalance=True)
+    L.load_trips(wh, raw_trips(spark, sf0001, "green"), GREEN)
+    table = wh.read("green_tripdata")
+    months = table.select("source_month").distinct().count()
+    assert len(table.inputFiles()) <= 2 * months
+
+
+def test_missing_month_refuses_the_load(spark, sf0001):
+    report = L.month_coverage(spark, sf0001, year=2018)
+    assert report.where("present").count() == 0
+    with pytest.raises(ValueError, match="missing monthly files"):
+        L.require_full_year(report)
+    L.require_full_year(L.month_coverage(spark, sf0001, year=2019))
