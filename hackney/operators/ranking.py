@@ -2,8 +2,8 @@
 
 Both run after an aggregation, so the rows they rank are already one per
 key. ``best_per_group`` is a plain aggregate (a minimum over a struct),
-which aggregates partially on every task; ``top_k_per_group`` uses a window
-over the aggregated rows.
+which aggregates partially on every task. ``top_k_per_group`` ranks in two
+stages so that no task has to sort a whole large group.
 """
 
 from __future__ import annotations
@@ -47,7 +47,23 @@ def top_k_per_group(
     order: Sequence,
     k: int,
     rank_col: str = "rank",
+    buckets: int = 32,
 ) -> DataFrame:
-    """Rows ranked 1..k within each key by ``order`` (Columns), with no ties."""
+    """Rows ranked 1..k within each key by ``order`` (Columns), with no ties.
+
+    ``order`` must break every tie. First each group is split into
+    ``buckets`` parts by a hash of the row and only the top k of each part
+    survive, since a row outside its part's top k cannot be in the group's;
+    then the at most k x buckets survivors per group are ranked. A group
+    with very many rows is thus sorted by many tasks, not one.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    first = Window.partitionBy(*keys, "__bucket").orderBy(*order)
+    survivors = (
+        df.withColumn("__bucket", bucket)
+        .withColumn("__part_rank", F.row_number().over(first))
+        .where(F.col("__part_rank") <= k)
+        .drop("__bucket", "__part_rank")
+    )
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    return survivors.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)

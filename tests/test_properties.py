@@ -115,3 +115,29 @@ def test_small_operators(spark):
         ("winter", "2019-02-28 23:59:59", False, True),
         ("spring", None, None, False),
     ]
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 10_000), st.integers(0, 20)),
+        min_size=30,
+        max_size=300,
+        unique_by=lambda r: (r[0], r[1]),
+    )
+)
+def test_two_stage_top_k_equals_a_full_sort(spark, rows):
+    from hackney.operators.ranking import top_k_per_group
+
+    df = spark.createDataFrame(rows, "g string, key int, score int")
+    got = sorted(
+        tuple(r)
+        for r in top_k_per_group(df, ["g"], [F.desc("score"), F.asc("key")], 5, buckets=4)
+        .select("g", "rank", "key")
+        .collect()
+    )
+    expected = []
+    for g in {r[0] for r in rows}:
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        expected += [(g, i, r[1]) for i, r in enumerate(ranked, start=1)]
+    assert got == sorted(expected)
