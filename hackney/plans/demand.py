@@ -26,6 +26,7 @@ from hackney.functions.labels import (
 from hackney.functions.money import sum_cents, sum_cents_or_zero
 from hackney.operators.ranking import best_per_group
 from hackney.plans.trips import (
+    CENTS_SQL,
     ALL_SERVICES,
     ALL_TRIPS_SQL,
     CLEAN_GREEN_SQL,
@@ -313,7 +314,6 @@ _PERIOD = (
     "CASE WHEN hour(pickup_time) < 6 THEN 'Night' WHEN hour(pickup_time) < 12 THEN 'Morning' "
     "WHEN hour(pickup_time) < 18 THEN 'Afternoon' ELSE 'Evening' END"
 )
-_CENTS = "round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 2)"
 
 TRIPS_ALL_SERVICES_SQL = ALL_TRIPS_SQL + "SELECT * FROM trips"
 WEEKDAY_HOUR_MATRIX_SQL = (
@@ -331,7 +331,7 @@ HOURLY_PICKUPS_BY_ZONE_SQL = (
 DAILY_SERVICE_SUMMARY_SQL = (
     ALL_TRIPS_SQL
     + "SELECT service, CAST(pickup_time AS DATE) AS pickup_date, count(*) AS trips, "
-    f"CAST(sum({_CENTS.format(x='total_amount')}) AS DOUBLE) AS total_amount, "
+    f"CAST(sum({CENTS_SQL.format(x='total_amount')}) AS DOUBLE) AS total_amount, "
     "avg(distance) AS mean_distance FROM trips WHERE pickup_time IS NOT NULL GROUP BY ALL"
 )
 OD_PAIR_COUNTS_SQL = (
@@ -382,7 +382,7 @@ CUMULATIVE_REVENUE_BY_ZONE_SQL = (
     + f""",
 m AS (
   SELECT service, pickup_location_id, strftime(pickup_time, '%Y-%m') AS pickup_month,
-    coalesce(sum({_CENTS.format(x='total_amount')}), 0) AS month_amount
+    coalesce(sum({CENTS_SQL.format(x='total_amount')}), 0) AS month_amount
   FROM trips WHERE service IN ('green', 'yellow') AND pickup_location_id IS NOT NULL
     AND pickup_time >= TIMESTAMP '2019-01-01' AND pickup_time < TIMESTAMP '2020-01-01'
   GROUP BY ALL

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hackney.functions.labels import seconds_between
 from hackney.functions.money import sum_cents
 from hackney.plans.trips import (
+    CENTS_SQL,
     ALL_SERVICES,
     ALL_TRIPS_SQL,
     DEFAULT_YEAR,
@@ -163,7 +164,6 @@ def distance_histogram(
 
 # The same results in DuckDB SQL over the raw tables.
 
-_CENTS = "round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 2)"
 _MONEY = (
     ", m AS (SELECT 'green' AS service, * FROM green_clean "
     "UNION ALL BY NAME SELECT 'yellow' AS service, * FROM yellow_clean) "
@@ -197,8 +197,8 @@ TIP_RATE_BY_PAYMENT_TYPE_SQL = (
     + f"""
 , s AS (
   SELECT service, payment_type, count(*) AS trips,
-    CAST(sum({_CENTS.format(x='tip')}) AS DOUBLE) AS tip_total,
-    CAST(sum({_CENTS.format(x='fare')}) AS DOUBLE) AS fare_total
+    CAST(sum({CENTS_SQL.format(x='tip')}) AS DOUBLE) AS tip_total,
+    CAST(sum({CENTS_SQL.format(x='fare')}) AS DOUBLE) AS fare_total
   FROM m GROUP BY ALL
 )
 SELECT *, CASE WHEN fare_total <> 0 THEN tip_total / fare_total END AS tip_rate FROM s
@@ -215,7 +215,7 @@ AIRPORT_FEE_SHARE_BY_MONTH_SQL = (
     + f"""
 SELECT source_month, count(*) AS trips, count(airport_fee) AS fee_reported,
   count(*) FILTER (WHERE airport_fee > 0) AS fee_trips,
-  CAST(sum({_CENTS.format(x='airport_fee')}) AS DOUBLE) AS fee_total,
+  CAST(sum({CENTS_SQL.format(x='airport_fee')}) AS DOUBLE) AS fee_total,
   count(*) FILTER (WHERE airport_fee > 0) / count(*) AS fee_share
 FROM yellow_clean GROUP BY ALL
 """
@@ -226,7 +226,7 @@ CONGESTION_CHARGE_BY_MONTH_SQL = (
     + f"""
 SELECT service, source_month, count(*) AS trips,
   count(*) FILTER (WHERE congestion_surcharge > 0) AS charged_trips,
-  CAST(sum({_CENTS.format(x='congestion_surcharge')}) AS DOUBLE) AS surcharge_total
+  CAST(sum({CENTS_SQL.format(x='congestion_surcharge')}) AS DOUBLE) AS surcharge_total
 FROM m GROUP BY ALL
 """
 )
@@ -241,7 +241,7 @@ VENDOR_MONTHLY_SUMMARY_SQL = (
     + _MONEY
     + f"""
 SELECT service, vendor_id, source_month, count(*) AS trips,
-  CAST(sum({_CENTS.format(x='total_amount')}) AS DOUBLE) AS total_amount, avg(distance) AS mean_distance
+  CAST(sum({CENTS_SQL.format(x='total_amount')}) AS DOUBLE) AS total_amount, avg(distance) AS mean_distance
 FROM m GROUP BY ALL
 """
 )

@@ -18,6 +18,7 @@ from hackney.operators.ranking import best_per_group, top_k_per_group
 from hackney.operators.zones import join_zone, zone_lookup
 from hackney.plans.questions import revenue_by_pickup_zone
 from hackney.plans.trips import (
+    CENTS_SQL,
     ALL_SERVICES,
     ALL_TRIPS_SQL,
     CLEAN_GREEN_SQL,
@@ -176,7 +177,6 @@ def revenue_rollup_borough_zone(
 
 # The same results in DuckDB SQL over the raw tables.
 
-_CENTS = "round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 2)"
 
 ZONE_LOOKUP_JOIN_SQL = (
     "WITH "
@@ -199,14 +199,14 @@ _MONEY_ZONES = (
 REVENUE_BY_ZONE_SQL = (
     ALL_TRIPS_SQL
     + _MONEY_ZONES
-    + f"SELECT service, zone, count(*) AS trips, CAST(sum({_CENTS.format(x='total_amount')}) AS DOUBLE) "
+    + f"SELECT service, zone, count(*) AS trips, CAST(sum({CENTS_SQL.format(x='total_amount')}) AS DOUBLE) "
     "AS total_amount FROM mz GROUP BY ALL"
 )
 MONTHLY_REVENUE_BY_BOROUGH_SQL = (
     ALL_TRIPS_SQL
     + _MONEY_ZONES
     + "SELECT service, strftime(pickup_time, '%Y-%m') AS pickup_month, borough, count(*) AS trips, "
-    f"CAST(sum({_CENTS.format(x='total_amount')}) AS DOUBLE) AS total_amount FROM mz "
+    f"CAST(sum({CENTS_SQL.format(x='total_amount')}) AS DOUBLE) AS total_amount FROM mz "
     "WHERE pickup_time IS NOT NULL GROUP BY ALL"
 )
 TOP_ZONES_BY_MONTH_SQL = (

@@ -17,6 +17,7 @@ from hackney.session import checkpoint_root
 from hackney.operators.ranking import best_per_group
 from hackney.operators.zones import join_zone, zone_lookup
 from hackney.plans.trips import (
+    CENTS_SQL,
     ALL_SERVICES,
     DEFAULT_YEAR,
     ALL_TRIPS_SQL,
@@ -174,8 +175,6 @@ WEEKDAY_NAME_SQL = (
     "CASE num_day_of_week WHEN 1 THEN 'Sunday' WHEN 2 THEN 'Monday' WHEN 3 THEN 'Tuesday' "
     "WHEN 4 THEN 'Wednesday' WHEN 5 THEN 'Thursday' WHEN 6 THEN 'Friday' ELSE 'Saturday' END"
 )
-# An amount rounded to cents half away from zero, from its shortest decimal text.
-CENTS_SQL = "round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 2)"
 
 SEASON_COUNTS_SQL = (
     ALL_TRIPS_SQL + "SELECT service, season, count(*) AS trips FROM trips GROUP BY ALL"

@@ -269,6 +269,10 @@ zone_clean AS (
 )
 """
 
+# An amount rounded to cents half away from zero, from its shortest decimal
+# text, as the exact decimal the money sums add up.
+CENTS_SQL = "round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 2)"
+
 # All cleaned trips in the common layout, as a CTE named trips.
 ALL_TRIPS_SQL = (
     "WITH "
