@@ -29,7 +29,8 @@ from hackney.operators.cleaning import (
 )
 from hackney.operators.zones import clean_zones
 from hackney.sources.raw import raw_trips, raw_zones
-from hackney.specs import SERVICES, ServiceSpec
+from hackney.sources.warehouse import Warehouse
+from hackney.specs import SERVICES, ZONE_TABLE, ServiceSpec
 
 DEFAULT_YEAR = 2019
 ALL_SERVICES = ("green", "yellow", "fhv")
@@ -72,12 +73,19 @@ def clean_trips(raw: DataFrame, spec: ServiceSpec, year: int = DEFAULT_YEAR) ->
 
 
 def cleaned_service(
-    spark: SparkSession, folder: str, service: str, year: int = DEFAULT_YEAR
+    spark: SparkSession, folder: str | Warehouse, service: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
+    """A service's cleaned trips: cleaned from the raw tables in ``folder``, or,
+    when ``folder`` is a loaded ``Warehouse``, read from its table."""
+    if isinstance(folder, Warehouse):
+        return folder.read(SERVICES[service].table)
     return clean_trips(raw_trips(spark, folder, service), SERVICES[service], year)
 
 
-def cleaned_zones(spark: SparkSession, folder: str) -> DataFrame:
+def cleaned_zones(spark: SparkSession, folder: str | Warehouse) -> DataFrame:
+    """The cleaned zone lookup, from the raw table or a loaded ``Warehouse``."""
+    if isinstance(folder, Warehouse):
+        return folder.read(ZONE_TABLE)
     return clean_zones(raw_zones(spark, folder))
 
 
@@ -92,7 +100,7 @@ def to_common_layout(cleaned: DataFrame, service: str) -> DataFrame:
 
 def all_trips(
     spark: SparkSession,
-    folder: str,
+    folder: str | Warehouse,
     services: tuple[str, ...] = ALL_SERVICES,
     year: int = DEFAULT_YEAR,
 ) -> DataFrame:

@@ -88,3 +88,14 @@ def test_missing_month_refuses_the_load(spark, sf0001):
     with pytest.raises(ValueError, match="missing monthly files"):
         L.require_full_year(report)
     L.require_full_year(L.month_coverage(spark, sf0001, year=2019))
+
+
+def test_jobs_read_loaded_tables(spark, sf0001, scratch_dir):
+    from hackney.plans import demand, geography, questions
+
+    wh = Warehouse(spark, scratch_dir)
+    L.load_year(wh, raw_zones(spark, sf0001), {s: raw_trips(spark, sf0001, s) for s in ("green", "yellow", "fhv")})
+    for job in (questions.trip_questions_report, geography.revenue_by_zone, demand.weekday_hour_matrix):
+        from_raw = sorted(map(repr, job(spark, sf0001).collect()))
+        from_tables = sorted(map(repr, job(spark, wh).collect()))
+        assert from_raw == from_tables
