@@ -24,7 +24,6 @@ from hackney.functions.labels import (
     year_month,
 )
 from hackney.functions.money import sum_cents, sum_cents_or_zero
-from hackney.operators.ranking import best_per_group
 from hackney.plans.trips import (
     CENTS_SQL,
     ALL_SERVICES,

@@ -7,8 +7,6 @@ the skewed trip side never shuffles for the join.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -24,11 +24,9 @@ from hackney.functions.values import (
 )
 from hackney.operators.cleaning import (
     check_raw_columns,
-    file_service,
     normalise_values,
 )
 from hackney.operators.lookup import small_side
-from hackney.operators.ranking import best_per_group
 from hackney.operators.zones import zone_conflicts
 from hackney.plans.trips import (
     ALL_SERVICES,
