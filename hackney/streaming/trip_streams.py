@@ -93,13 +93,20 @@ def clean_stream(raw: DataFrame, spec: ServiceSpec, year: int = DEFAULT_YEAR) ->
 
 
 def _start(df: DataFrame, checkpoint: str, sink, mode: str = "append", once: bool = True):
+    """Start a query: with ``once`` it processes the files present and stops;
+    otherwise it keeps running, one micro-batch per trigger, until stopped."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 second")
     return sink(writer)
 
 
 def ingest_fhv(
-    spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession,
+    landing: str,
+    table_path: str,
+    checkpoint: str,
+    files_per_batch: int = 4,
+    once: bool = True,
 ) -> StreamingQuery:
     """Clean for-hire files as they land and append them to the FHV table folder."""
     use_rocksdb_state(spark)
@@ -109,11 +116,17 @@ def ingest_fhv(
         cleaned,
         checkpoint,
         lambda w: w.format("parquet").partitionBy(SOURCE_MONTH).option("path", table_path).start(),
+        once=once,
     )
 
 
 def dedup_yellow(
-    spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession,
+    landing: str,
+    table_path: str,
+    checkpoint: str,
+    files_per_batch: int = 4,
+    once: bool = True,
 ) -> StreamingQuery:
     """Append each distinct yellow raw row once, across files and batches."""
     use_rocksdb_state(spark)
@@ -125,6 +138,7 @@ def dedup_yellow(
         deduped,
         checkpoint,
         lambda w: w.format("parquet").partitionBy(SOURCE_MONTH).option("path", table_path).start(),
+        once=once,
     )
 
 
@@ -137,6 +151,7 @@ def recompute_months_on_arrival(
     per_month: Callable[[DataFrame], DataFrame],
     files_per_batch: int = 4,
     year: int = DEFAULT_YEAR,
+    once: bool = True,
 ) -> StreamingQuery:
     """Keep a per-month result exact as files land, by recomputing touched months.
 
@@ -175,7 +190,7 @@ def recompute_months_on_arrival(
         )
 
     stream = trip_file_stream(spark, landing, spec, files_per_batch)
-    return _start(stream, checkpoint, lambda w: w.foreachBatch(process).start())
+    return _start(stream, checkpoint, lambda w: w.foreachBatch(process).start(), once=once)
 
 
 def month_results(spark: SparkSession, work: str) -> DataFrame:
@@ -191,7 +206,12 @@ def _hourly_counts_per_month(cleaned: DataFrame) -> DataFrame:
 
 
 def hourly_zone_counts(
-    spark: SparkSession, landing: str, work: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession,
+    landing: str,
+    work: str,
+    checkpoint: str,
+    files_per_batch: int = 4,
+    once: bool = True,
 ) -> StreamingQuery:
     """Yellow pickups per pickup location and clock hour, kept exact as files land.
 
@@ -199,7 +219,14 @@ def hourly_zone_counts(
     Read the running result with ``hourly_zone_totals``.
     """
     return recompute_months_on_arrival(
-        spark, landing, SERVICES["yellow"], work, checkpoint, _hourly_counts_per_month, files_per_batch
+        spark,
+        landing,
+        SERVICES["yellow"],
+        work,
+        checkpoint,
+        _hourly_counts_per_month,
+        files_per_batch,
+        once=once,
     )
 
 
@@ -220,6 +247,7 @@ def hourly_counts_with_watermark(
     delay: str = "2 hours",
     files_per_batch: int = 1,
     year: int = DEFAULT_YEAR,
+    once: bool = True,
 ) -> StreamingQuery:
     """Yellow pickups per clock hour, each hour emitted once when it closes.
 
@@ -246,6 +274,7 @@ def hourly_counts_with_watermark(
         counts,
         checkpoint,
         lambda w: w.format("parquet").option("path", table_path).start(),
+        once=once,
     )
 
 
@@ -256,6 +285,7 @@ def running_revenue_by_borough(
     work: str,
     checkpoint: str,
     files_per_batch: int = 4,
+    once: bool = True,
 ) -> list[StreamingQuery]:
     """Running trips and exact money per pickup borough over green and yellow files.
 
@@ -281,6 +311,7 @@ def running_revenue_by_borough(
             f"{checkpoint.rstrip('/')}/{service}",
             per_month,
             files_per_batch,
+            once=once,
         )
         for service, landing in landings.items()
     ]
