@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hackney.functions.labels import period_of_day, weekday_name, weekday_number
 from hackney.functions.money import sum_cents
-from hackney.session import checkpoint_root
+from hackney.session import staged_table
 from hackney.operators.ranking import best_per_group
 from hackney.operators.zones import join_zone, zone_lookup
 from hackney.plans.trips import (
@@ -138,12 +138,12 @@ def trip_questions_report(
 ) -> DataFrame:
     """One row per service answering every question.
 
-    The trips are cleaned once and checkpointed, so the four answers read one
-    materialised copy rather than cleaning the raw files four times.
+    The trips are cleaned once and staged as a Parquet table, so the four
+    answers read one materialised copy, each only the columns it needs,
+    rather than cleaning the raw files four times.
     """
-    trips = all_trips(spark, folder, ALL_SERVICES, year)
-    checkpoint_root(spark)
-    trips = trips.checkpoint(eager=True)
+    columns = ["service", "season", "pickup_time", "pickup_location_id", "total_amount"]
+    trips = staged_table(all_trips(spark, folder, ALL_SERVICES, year).select(*columns), "questions")
     services = spark.createDataFrame([(s,) for s in ALL_SERVICES], "service string")
     season = busiest_season_of(trips).select("service", F.col("season").alias("busiest_season"))
     period = busiest_period_of(trips).select(
