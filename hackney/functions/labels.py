@@ -133,8 +133,16 @@ def hour_start(t: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from start to end on the wall clock."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from start to end on the wall clock.
+
+    Subtracting two timestamp_ntz values gives a day-time interval without
+    consulting any time zone; ``timestamp_diff`` on timestamp_ntz would
+    shift wall-clock times that do not exist in the session zone (the hour
+    skipped on a daylight-saving night).
+    """
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
+    return (end - start).cast("interval second").cast("bigint")
 
 
 EPOCH_TEXT = "1970-01-01 00:00:00"
@@ -148,7 +156,7 @@ def wall_clock_instant(t: Column | str) -> Column:
     whatever the session time zone.
     """
     t = F.col(t) if isinstance(t, str) else t
-    seconds = F.timestamp_diff("SECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), t)
+    seconds = seconds_between(F.lit(EPOCH_TEXT).cast("timestamp_ntz"), t)
     return F.timestamp_seconds(seconds)
 
 

@@ -116,3 +116,28 @@ def test_result_does_not_depend_on_partitioning(spark):
     b = Counter(map(tuple, clean_trips(raw.repartition(7), GREEN).collect()))
     c = Counter(map(tuple, clean_trips(raw.orderBy(F.rand(3)), GREEN).collect()))
     assert a == b == c
+
+
+def test_durations_ignore_the_session_zone(spark):
+    from hackney.functions.labels import hour_start, instant_wall_clock, seconds_between, wall_clock_instant
+
+    pairs = [
+        ("2019-03-10 02:50:00", "2019-03-10 03:05:00", 900),
+        ("2019-03-10 01:50:00", "2019-03-10 03:10:00", 4800),
+        ("2019-11-03 01:50:00", "2019-11-04 01:55:00", 86700),
+    ]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([p[:2] for p in pairs], "a string, b string").select(
+            F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+        )
+        got = df.select(
+            seconds_between("a", "b"),
+            hour_start("a").cast("string"),
+            instant_wall_clock(wall_clock_instant("a")).cast("string"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[0] for r in got] == [p[2] for p in pairs]
+    assert [r[1] for r in got] == [p[0][:14] + "00:00" for p in pairs]
+    assert [r[2] for r in got] == [p[0] for p in pairs]
