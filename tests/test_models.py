@@ -34,3 +34,17 @@ def test_clusters_assign_each_location_once(spark, sf001):
     assert len(ids) == len(set(ids))
     assert {r.cluster for r in rows} <= set(range(4))
     assert all(0 <= r.peak_hour < 24 and r.trips >= 24 for r in rows)
+
+
+def test_forecast_beats_a_flat_rate_on_held_out_month(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    f = m.zone_hour_demand_forecast(spark, os.path.join(data_root, "sf0.1"))
+    flat = f.groupBy("pickup_location_id").agg(F.avg("forecast_trips").alias("flat"))
+    row = f.join(flat, "pickup_location_id").agg(
+        F.sqrt(F.avg(F.pow(F.col("forecast_trips") - F.col("actual_trips"), 2))).alias("profile"),
+        F.sqrt(F.avg(F.pow(F.col("flat") - F.col("actual_trips"), 2))).alias("flat"),
+    ).collect()[0]
+    assert row.profile < row.flat
