@@ -48,3 +48,36 @@ def test_forecast_beats_a_flat_rate_on_held_out_month(spark, data_root):
         F.sqrt(F.avg(F.pow(F.col("flat") - F.col("actual_trips"), 2))).alias("flat"),
     ).collect()[0]
     assert row.profile < row.flat
+
+
+def test_an_absurd_fare_is_flagged(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from hackney.sources.raw import raw_trips
+
+    green = raw_trips(spark, sf0001, "green")
+    # a made-up trip: one mile in ten minutes metered at 500 dollars
+    odd = green.limit(1).select(
+        F.lit("green_tripdata_2019-05-000.csv").alias("source_file"),
+        *[
+            F.lit(v).cast(green.schema[c].dataType).alias(c)
+            for c, v in {
+                "VendorID": 2, "lpep_pickup_datetime": "2019-05-07 10:00:00",
+                "lpep_dropoff_datetime": "2019-05-07 10:10:00", "store_and_fwd_flag": "N",
+                "RatecodeID": "1", "PULocationID": 7777, "DOLocationID": 7777,
+                "passenger_count": "1", "trip_distance": 1.0, "fare_amount": 500.0, "extra": 0.0,
+                "mta_tax": 0.5, "tip_amount": 0.0, "tolls_amount": 0.0, "ehail_fee": None,
+                "improvement_surcharge": 0.3, "total_amount": 500.8, "payment_type": 1,
+                "trip_type": "1", "congestion_surcharge": 0.0,
+            }.items()
+        ],
+    )
+    green.unionByName(odd).write.parquet(f"{scratch_dir}/green_trips_raw.parquet")
+    raw_trips(spark, sf0001, "yellow").write.parquet(f"{scratch_dir}/yellow_trips_raw.parquet")
+    scores = m.fare_anomaly_scores(spark, scratch_dir)
+    hit = scores.where(
+        (F.col("pickup_time") == F.lit("2019-05-07 10:00:00").cast("timestamp_ntz"))
+        & (F.col("fare") == 500.0)
+    ).collect()
+    assert len(hit) == 1 and hit[0].flagged
+    assert scores.where("flagged").count() < 0.05 * scores.count()
