@@ -55,10 +55,12 @@ def literal_map(values: dict[str, object], kind: str) -> tuple[Column, int]:
     Spark searches a map from its start, so one large map would be slow.
     """
     size = len(values) // 2 + 1
-    buckets: list[dict] = [{} for _ in range(size)]
+    buckets = [""] * size
     for key, value in values.items():
-        buckets[crc32(key.encode()) % size][key] = value
-    return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{kind}>>"), size
+        at = crc32(key.encode()) % size
+        buckets[at] += f"{',' * bool(buckets[at])}{json.dumps(key, ensure_ascii=False)}:{value}"
+    text = "[" + ",".join(f"{{{bucket}}}" for bucket in buckets) + "]"
+    return F.from_json(F.lit(text), f"array<map<string,{kind}>>"), size
 
 
 def look_up(literal: tuple[Column, int], key: Column) -> Column:
