@@ -49,18 +49,20 @@ def read_ranks(text: str) -> dict[str, int]:
     return {base64.b64decode(symbol).decode("latin-1"): int(rank) for symbol, rank in pairs}
 
 
-def literal_map(values: dict[str, object], kind: str) -> tuple[Column, int]:
-    """A map as a literal array of small maps, by checksum of the key, and the array's size.
+def literal_map(buckets: list[str], kind: str) -> tuple[Column, int]:
+    """A map as a literal array of small maps, each given in JSON, and the array's size.
 
-    Spark searches a map from its start, so one large map would be slow.
+    A key is in the map numbered by its checksum. Spark searches a map from its start, so
+    one large map would be slow.
     """
-    size = len(values) // 2 + 1
-    buckets = [""] * size
-    for key, value in values.items():
-        at = crc32(key.encode()) % size
-        buckets[at] += f"{',' * bool(buckets[at])}{json.dumps(key, ensure_ascii=False)}:{value}"
-    text = "[" + ",".join(f"{{{bucket}}}" for bucket in buckets) + "]"
-    return F.from_json(F.lit(text), f"array<map<string,{kind}>>"), size
+    return F.from_json(F.lit(f"[{','.join(buckets)}]"), f"array<map<string,{kind}>>"), len(buckets)
+
+
+def rank_map(ranks: dict[str, int]) -> tuple[Column, int]:
+    buckets: list[dict[str, int]] = [{} for _ in range(len(ranks) // 2 + 1)]
+    for symbol, rank in ranks.items():
+        buckets[crc32(symbol.encode()) % len(buckets)][symbol] = rank
+    return literal_map([json.dumps(bucket) for bucket in buckets], "int")
 
 
 def look_up(literal: tuple[Column, int], key: Column) -> Column:
@@ -114,24 +116,32 @@ def fold_merges(word: Column, ranks: tuple[Column, int]) -> Column:
     )
 
 
-def frequent_words(docs: DataFrame, text_col: str, ranks: tuple[Column, int]) -> dict[str, list[int]]:
+def frequent_words(docs: DataFrame, text_col: str, ranks: tuple[Column, int]) -> tuple[Column, int]:
     """The ids of the words found most often, at most ``FREQUENT_WORDS`` of them."""
-    rows = (
+    size = FREQUENT_WORDS // 2
+    frequent = (
         docs.select(F.explode(split_words(text_col)).alias("word"))
         .groupBy("word")
         .count()
         .where((F.col("count") > 1) & (F.octet_length("word") <= FREQUENT_BYTES))
         .orderBy(F.desc("count"), "word")
         .limit(FREQUENT_WORDS)
+        .repartition(F.crc32("word") % size)
         .select("word", fold_merges(to_bytes_text(F.col("word")), ranks).alias("ids"))
     )
-    return {row["word"]: row["ids"] for row in rows.toLocalIterator()}
+    maps = frequent.groupBy((F.crc32("word") % size).alias("bucket")).agg(
+        F.to_json(F.map_from_entries(F.collect_list(F.struct("word", "ids")))).alias("words")
+    )
+    buckets = ["{}"] * size
+    for row in maps.toLocalIterator():
+        buckets[row["bucket"]] = row["words"]
+    return literal_map(buckets, "array<int>")
 
 
 def encode(docs: DataFrame, ranks: dict[str, int], text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each text in the new column ``ids_col``."""
-    literal = literal_map(ranks, "int")
-    known = literal_map(frequent_words(docs, text_col, literal), "array<int>")
+    literal = rank_map(ranks)
+    known = frequent_words(docs, text_col, literal)
 
     def word_ids(word: Column) -> Column:
         return F.coalesce(look_up(known, word), fold_merges(to_bytes_text(word), literal))
