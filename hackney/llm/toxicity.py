@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -55,7 +55,7 @@ def character_grams(word: str) -> set[str]:
     return {framed[i : i + n] for n in GRAMS for i in range(len(framed) - n + 1)}
 
 
-def leanings(texts: list[set[str]], labels: list[int]) -> dict[str, float]:
+def leanings(texts: Iterable[set[str]], labels: list[int]) -> dict[str, float]:
     """Log odds of label 1 for what occurs in three texts or more, where they are clear."""
     with_one = sum(labels)
     without = len(labels) - with_one
@@ -143,7 +143,8 @@ class ToxicityModel:
 def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Fit word features on every other text and the network on the rest."""
     words = [{w.strip(MARKS) for w in t.lower().split()} for t in texts[::2]]
-    grams = [set().union(*map(character_grams, found)) for found in words]
+    # One document's n-grams at a time, which take far more memory than its words.
+    grams = (set().union(*map(character_grams, found)) for found in words)
     features = WordFeatures(leanings(words, labels[::2]), leanings(grams, labels[::2]))
     known = np.array(labels[1::2], np.float32)
     if len(set(labels[::2])) < 2 or len(set(labels[1::2])) < 2:
