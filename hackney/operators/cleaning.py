@@ -164,10 +164,13 @@ def replace_value(df: DataFrame, column: str, old: str, new: str) -> DataFrame:
 
 
 def positive_filter(columns: Iterable[str]) -> Column:
-    """True when every column is greater than 0; null and NaN fail."""
+    """True when every column is greater than 0; null and NaN fail.
+
+    The plain comparison says no more, but reaches the Parquet scan.
+    """
     cond = F.lit(True)
     for c in columns:
-        cond = cond & F.coalesce(double_or_null(F.col(c)) > 0, F.lit(False))
+        cond = cond & (F.col(c) > 0) & F.coalesce(double_or_null(F.col(c)) > 0, F.lit(False))
     return cond
 
 

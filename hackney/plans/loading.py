@@ -10,14 +10,14 @@ month be replaced.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.functions.labels import month_starts
-from hackney.operators.cleaning import MAX_MONTHS, file_month, file_service
-from hackney.operators.lookup import small_side
+from hackney.operators.cleaning import file_month, file_service
 from hackney.operators.zones import clean_zones
 from hackney.plans.trips import (
     ALL_SERVICES,
@@ -55,10 +55,27 @@ def month_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(SOURCE_MONTH).agg(F.count("*").alias("rows"))
 
 
+def require_months(raw: DataFrame, spec: ServiceSpec, months: Iterable[str]) -> None:
+    """Fail unless the raw rows have a file for each of the months (``YYYY-MM``)."""
+    found = {r[0] for r in raw.select(file_month()).distinct().collect()}
+    missing = sorted(set(months) - found)
+    if missing:
+        listed = ", ".join(f"{spec.service} {month}" for month in missing)
+        raise ValueError(f"missing monthly files, load not started: {listed}")
+
+
 def load_trips(
-    warehouse: Warehouse, raw: DataFrame, spec: ServiceSpec, year: int = DEFAULT_YEAR
+    warehouse: Warehouse,
+    raw: DataFrame,
+    spec: ServiceSpec,
+    year: int = DEFAULT_YEAR,
+    months: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Create the service's table, append the cleaned year, report its size."""
+    """Create the service's table, append the cleaned year, report its size.
+
+    ``months`` must all have raw files, by default those of the whole year.
+    """
+    require_months(raw, spec, month_starts(year) if months is None else months)
     warehouse.create_table(spec.table, spec.table_schema(), SOURCE_MONTH)
     warehouse.append(spec.table, clean_trips(raw, spec, year))
     warehouse.record_months(spec.table, month_counts(warehouse.read(spec.table)))
@@ -122,6 +139,8 @@ def load_year(
     existing = [t for t in tables if warehouse.exists(t)]
     if existing:
         raise ValueError(f"tables already exist: {existing}")
+    for service, raw in raw_by_service.items():
+        require_months(raw, SERVICES[service], month_starts(year))
     stats = [load_zones(warehouse, raw_zone_rows)]
     for service, raw in raw_by_service.items():
         stats.append(load_trips(warehouse, raw, SERVICES[service], year))
@@ -138,9 +157,9 @@ def year_load_all_services(
     return spark.createDataFrame(stats.collect(), stats.schema)
 
 
-def month_rows(raw: DataFrame, month: str) -> DataFrame:
-    """Raw rows of one file month; the name test reaches the Parquet scan."""
-    return raw.where(F.col(SOURCE_FILE).contains(f"_tripdata_{month}")).where(
+def month_rows(raw: DataFrame, spec: ServiceSpec, month: str) -> DataFrame:
+    """Raw rows of one file month; the name's start lets the scan skip row groups."""
+    return raw.where(F.col(SOURCE_FILE).startswith(f"{spec.service}_tripdata_{month}")).where(
         file_month() == month
     )
 
@@ -153,7 +172,7 @@ def reload_month(
     The month's mode and dedup depend only on that month's raw rows, so
     cleaning just those rows gives the same result as a full load.
     """
-    fresh = clean_trips(month_rows(raw, month), spec, year)
+    fresh = clean_trips(month_rows(raw, spec, month), spec, year)
     warehouse.replace_month(spec.table, fresh, month)
     rows = warehouse.read(spec.table).where(F.col(SOURCE_MONTH) == month)
     warehouse.record_months(spec.table, month_counts(rows))
@@ -175,13 +194,12 @@ def resume_load(
         spec = SERVICES[service]
         if not warehouse.exists(spec.table):
             warehouse.create_table(spec.table, spec.table_schema(), SOURCE_MONTH)
-        done = small_side(
-            warehouse.committed_months(spec.table).select("source_month").distinct(), MAX_MONTHS
-        )
-        cleaned = clean_trips(raw, spec, year)
-        pending = cleaned.join(done, SOURCE_MONTH, "left_anti")
+        # One row per month.
+        committed = warehouse.committed_months(spec.table).select("source_month").distinct()
+        done = [row.source_month for row in committed.collect()]
+        pending = clean_trips(raw.where(~file_month().isin(done)), spec, year)
         warehouse.replace_partitions(spec.table, pending.select(*spec.table_columns))
-        written = warehouse.read(spec.table).join(done, SOURCE_MONTH, "left_anti")
+        written = warehouse.read(spec.table).where(~F.col(SOURCE_MONTH).isin(done))
         warehouse.record_months(spec.table, month_counts(written))
     return stored_month_counts(warehouse, list(raw_by_service))
 

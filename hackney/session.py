@@ -3,12 +3,11 @@
 Jobs cut long lineages with ``DataFrame.checkpoint`` or by writing a table,
 always under the shared folder named by ``spark.checkpoint.dir``, which
 every executor can reach. Only a local-mode session without that setting
-gets a fresh folder of its own.
+gets a fresh folder of its own, in the SQL warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors before running jobs"
             )
-        configured = tempfile.mkdtemp(prefix="hackney-checkpoints-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/hackney-checkpoints-{uuid.uuid4().hex[:12]}"
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

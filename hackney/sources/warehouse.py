@@ -9,6 +9,7 @@ stopped part way can be resumed.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from contextlib import contextmanager
 
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hackney.specs import SOURCE_MONTH
+from hackney.session import staged_table
+from hackney.specs import SERVICES, SOURCE_MONTH, ZONE_SCHEMA, ZONE_TABLE
 
 LOAD_LOG = "load_log"
 LOAD_LOG_SCHEMA = T.StructType(
@@ -48,7 +50,11 @@ def _session_conf(spark: SparkSession, key: str, value: str):
 
 
 class Warehouse:
-    """A catalog database whose tables live under one folder."""
+    """A catalog database whose tables live under one folder.
+
+    The folder decides the database's name, and tables found in it are
+    registered, so another session or process sees what an earlier one loaded.
+    """
 
     def __init__(
         self,
@@ -60,10 +66,30 @@ class Warehouse:
         self.spark = spark
         self.rebalance = rebalance
         self.location = location.rstrip("/")
-        self.database = database or f"hackney_{uuid.uuid4().hex[:12]}"
+        self.database = database or (
+            f"hackney_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        )
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'"
         )
+        self._register_found()
+
+    def _register_found(self) -> None:
+        """Add tables to the catalog whose folders an earlier session left."""
+        known = {s.table: (s.table_schema(), SOURCE_MONTH) for s in SERVICES.values()}
+        known[ZONE_TABLE] = (ZONE_SCHEMA, None)
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for table, (schema, partition_by) in known.items():
+            folder = jvm.org.apache.hadoop.fs.Path(f"{self.location}/{table}")
+            if self.exists(table) or not folder.getFileSystem(conf).exists(folder):
+                continue
+            parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) USING parquet{parts} "
+                f"LOCATION '{self.location}/{table}'"
+            )
+            if partition_by:
+                self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -119,10 +145,18 @@ class Warehouse:
             self._conformed(table, df).write.insertInto(self.name(table), overwrite=True)
 
     def replace_month(self, table: str, df: DataFrame, month: str) -> None:
-        """Replace one month's partition, even when the new load has no rows."""
+        """Replace one month's partition, even when the new load has no rows.
+
+        The new rows are written aside first. If that fails, the old month is
+        still in place, unchanged.
+        """
+        fresh = self._conformed(table, df).where(F.col(SOURCE_MONTH) == month)
+        fresh = staged_table(fresh, "reload")
+        if not fresh.isEmpty():
+            self.replace_partitions(table, fresh)
+            return
         view = f"reload_{uuid.uuid4().hex[:12]}"
-        rows = self._conformed(table, df).where(F.col(SOURCE_MONTH) == month).drop(SOURCE_MONTH)
-        rows.createOrReplaceTempView(view)
+        fresh.drop(SOURCE_MONTH).createOrReplaceTempView(view)
         try:
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.name(table)} "

@@ -74,6 +74,44 @@ def test_resume_after_partial_load(spark, sf0001, scratch_dir):
     assert sorted((r.source_month, r.rows) for r in again.collect()) == expected
 
 
+def test_failed_reload_keeps_the_month(spark, sf0001, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    raw = raw_trips(spark, sf0001, "green")
+    L.load_trips(wh, raw, GREEN)
+    march = wh.read("green_tripdata").where("source_month = '2019-03'")
+    before = sorted(map(repr, march.collect()))
+    # Made up for the test: a delivery whose times can't be read.
+    bad = raw.withColumn("lpep_pickup_datetime", F.lit("not a time"))
+    with pytest.raises(Exception, match="lpep_pickup_datetime"):
+        L.reload_month(wh, bad, GREEN, "2019-03")
+    spark.catalog.refreshTable(wh.name("green_tripdata"))
+    assert before and sorted(map(repr, march.collect())) == before
+    L.reload_month(wh, raw.where("false"), GREEN, "2019-03")
+    assert wh.read("green_tripdata").where("source_month = '2019-03'").isEmpty()
+
+
+def test_another_session_resumes_the_load(spark, sf0001, scratch_dir):
+    raw = raw_trips(spark, sf0001, "green")
+    first = Warehouse(spark, scratch_dir)
+    L.resume_load(first, {"green": raw.where(F.col("source_file").rlike("2019-0[1-4]"))})
+    # Another process has an empty catalog; another database name stands for it here.
+    second = Warehouse(spark, scratch_dir, database="seen_from_elsewhere")
+    assert second.read("green_tripdata").count() == first.read("green_tripdata").count() > 0
+    counts = L.resume_load(second, {"green": raw})
+    expected = L.month_counts(L.clean_trips(raw, GREEN))
+    assert sorted((r.source_month, r.rows) for r in counts.collect()) == sorted(
+        map(tuple, expected.collect())
+    )
+
+
+def test_load_without_a_month_creates_no_table(spark, sf0001, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    raw = raw_trips(spark, sf0001, "green").where(~F.col("source_file").contains("2019-05"))
+    with pytest.raises(ValueError, match="green 2019-05"):
+        L.load_year(wh, raw_zones(spark, sf0001), {"green": raw})
+    assert not wh.exists("green_tripdata") and not wh.exists("taxi_zone")
+
+
 def test_rebalanced_load_writes_few_files_per_month(spark, sf0001, scratch_dir):
     wh = Warehouse(spark, scratch_dir, rebalance=True)
     L.load_trips(wh, raw_trips(spark, sf0001, "green"), GREEN)
