@@ -153,9 +153,9 @@ def zone_hour_demand_forecast(
 
     The model is a weekly profile: for every location, weekday and hour, the
     mean pickups per such hour over the earlier months of the year, hours
-    without trips counting as zero. December's hours take the profile value
-    of their weekday and hour through an equi-join on (weekday, hour); the
-    actual pickups are joined for comparison.
+    without trips counting as zero. Every location has a row for each hour of
+    December, with the profile value of its weekday and hour; the actual
+    pickups are joined for comparison.
     """
     first = dt.datetime(year, 1, 1)
     cut = dt.datetime(year, 12, 1)
@@ -193,14 +193,20 @@ def zone_hour_demand_forecast(
         training.join(F.broadcast(slots), ["weekday", "hour"])
         .select("pickup_location_id", "weekday", "hour", (F.col("trips") / F.col("slots")).alias("rate"))
     )
-    # At most 31 x 24 rows: the hours of the last month.
-    target_hours = hours.where("forecast").select("hour_start", "weekday", "hour")
-    forecast = (
-        profile.join(F.broadcast(target_hours), ["weekday", "hour"])
-        .select("pickup_location_id", "hour_start", F.col("rate").alias("forecast_trips"))
+    # Every hour of the last month for every location, also those without trips.
+    last = after - dt.timedelta(hours=1)
+    every_hour = F.sequence(ntz_literal(cut), ntz_literal(last), F.expr("INTERVAL 1 HOUR"))
+    grid = (
+        hourly.select("pickup_location_id")
+        .distinct()
+        .select("pickup_location_id", F.explode(every_hour).alias("hour_start"))
+        .withColumns({"weekday": weekday_number("hour_start"), "hour": F.hour("hour_start")})
+    )
+    forecast = grid.join(profile, ["pickup_location_id", "weekday", "hour"], "left").select(
+        "pickup_location_id", "hour_start", F.col("rate").alias("forecast_trips")
     )
     actual = hourly.where(F.col("hour_start") >= ntz_literal(cut))
-    return forecast.join(actual, ["pickup_location_id", "hour_start"], "full").select(
+    return forecast.join(actual, ["pickup_location_id", "hour_start"], "left").select(
         "pickup_location_id",
         "hour_start",
         F.coalesce("forecast_trips", F.lit(0.0)).alias("forecast_trips"),
@@ -209,13 +215,13 @@ def zone_hour_demand_forecast(
 
 
 def zone_clusters_by_hourly_profile(
-    spark: SparkSession, folder: str, k: int = 4, min_trips: int = 24, year: int = DEFAULT_YEAR
+    spark: SparkSession, folder: str, k: int = 4, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Cluster pickup locations by the shape of their hourly pickup profile.
 
     Each location's profile is its share of pickups in each of the 24 hours;
-    k-means groups similar shapes. Locations with fewer than ``min_trips``
-    pickups have too noisy a shape and get no cluster.
+    k-means groups similar shapes. Every location with a pickup time gets a
+    cluster, however few its pickups.
     """
     trips = all_trips(spark, folder, ALL_SERVICES, year).where(
         F.col("pickup_location_id").isNotNull() & F.col("pickup_time").isNotNull()
@@ -233,8 +239,8 @@ def zone_clusters_by_hourly_profile(
         *[(F.col(f"c{h}") / F.col("trips")).alias(f"h{h}") for h in range(24)],
     )
     checkpoint_root(spark)
-    enough = shares.where(F.col("trips") >= min_trips).checkpoint(eager=True)
-    features = VectorAssembler(inputCols=[f"h{h}" for h in range(24)], outputCol="features").transform(enough)
+    shares = shares.checkpoint(eager=True)
+    features = VectorAssembler(inputCols=[f"h{h}" for h in range(24)], outputCol="features").transform(shares)
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster").fit(features)
     clustered = model.transform(features)
     peak = F.array_position(

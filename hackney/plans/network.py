@@ -92,6 +92,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
         dangling_mass = stats.dm or 0.0
         if stats.delta is not None and stats.delta < TOLERANCE:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {MAX_ITERATIONS} iterations")
     return ranks.select(F.col("node").alias("location_id"), "rank")
 
 

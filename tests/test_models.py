@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hackney.plans import models as m
 from hackney.plans.fares import money_trips
+from hackney.plans.trips import ALL_SERVICES, all_trips
 
 
 def test_fare_model_halves_the_baseline_error(spark, sf001):
@@ -21,7 +22,8 @@ def test_every_money_trip_gets_one_score_row(spark, sf0001):
 
 def test_forecast_covers_december_hours(spark, sf0001):
     rows = m.zone_hour_demand_forecast(spark, sf0001).collect()
-    assert rows
+    locations = {r.pickup_location_id for r in rows}
+    assert len(rows) == len(locations) * 31 * 24
     assert all(r.hour_start.year == 2019 and r.hour_start.month == 12 for r in rows)
     assert all(r.forecast_trips >= 0 and r.actual_trips >= 0 for r in rows)
     keys = [(r.pickup_location_id, r.hour_start) for r in rows]
@@ -31,9 +33,12 @@ def test_forecast_covers_december_hours(spark, sf0001):
 def test_clusters_assign_each_location_once(spark, sf001):
     rows = m.zone_clusters_by_hourly_profile(spark, sf001, k=4).collect()
     ids = [r.pickup_location_id for r in rows]
+    trips = all_trips(spark, sf001, ALL_SERVICES).where("pickup_time IS NOT NULL")
+    located = {r[0] for r in trips.select("pickup_location_id").distinct().collect()} - {None}
     assert len(ids) == len(set(ids))
     assert {r.cluster for r in rows} <= set(range(4))
-    assert all(0 <= r.peak_hour < 24 and r.trips >= 24 for r in rows)
+    assert all(0 <= r.peak_hour < 24 for r in rows)
+    assert set(ids) == located
 
 
 def test_forecast_beats_a_flat_rate_on_held_out_month(spark, data_root):
