@@ -141,7 +141,9 @@ class ToxicityModel:
 
 
 def train(texts: list[str], labels: list[int]) -> ToxicityModel:
-    """Fit word features on every other text and the network on the rest."""
+    """Fit word features on every other text of each label and the network on the rest."""
+    order = sorted(range(len(labels)), key=labels.__getitem__)
+    texts, labels = [texts[i] for i in order], [labels[i] for i in order]
     words = [{w.strip(MARKS) for w in t.lower().split()} for t in texts[::2]]
     # One document's n-grams at a time, which take far more memory than its words.
     grams = (set().union(*map(character_grams, found)) for found in words)
