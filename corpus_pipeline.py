@@ -17,6 +17,9 @@ from hackney.llm.tables import read_table
 from hackney.llm.toxicity import drop_toxic
 from hackney.session import staged_table
 
+# Fewer than by default, as the earlier stages also use the driver's memory.
+FREQUENT_WORDS = 100_000
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove bad lines, and documents that are bad or lose too much."""
@@ -40,7 +43,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and decode them again as a check."""
-    return token_digests(docs)
+    return token_digests(docs, frequent=FREQUENT_WORDS)
 
 
 STAGES = [

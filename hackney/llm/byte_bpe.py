@@ -36,7 +36,8 @@ PATTERN = (
     rf"| ?[^{SPACES}\p{{L}}\p{{N}}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 )
 
-# Frequent words encoded once, and their greatest length in bytes.
+# Frequent words encoded once, and their greatest length in bytes. More words save time
+# and cost memory, about 1.5 kB each on Spark's driver.
 FREQUENT_WORDS = 250_000
 FREQUENT_BYTES = 32
 
@@ -116,16 +117,18 @@ def fold_merges(word: Column, ranks: tuple[Column, int]) -> Column:
     )
 
 
-def frequent_words(docs: DataFrame, text_col: str, ranks: tuple[Column, int]) -> tuple[Column, int]:
-    """The ids of the words found most often, at most ``FREQUENT_WORDS`` of them."""
-    size = FREQUENT_WORDS // 2
+def frequent_words(
+    docs: DataFrame, text_col: str, ranks: tuple[Column, int], most: int
+) -> tuple[Column, int]:
+    """The ids of the words found most often, at most ``most`` of them."""
+    size = most // 2 + 1
     frequent = (
         docs.select(F.explode(split_words(text_col)).alias("word"))
         .groupBy("word")
         .count()
         .where((F.col("count") > 1) & (F.octet_length("word") <= FREQUENT_BYTES))
         .orderBy(F.desc("count"), "word")
-        .limit(FREQUENT_WORDS)
+        .limit(most)
         .repartition(F.crc32("word") % size)
         .select("word", fold_merges(to_bytes_text(F.col("word")), ranks).alias("ids"))
     )
@@ -138,10 +141,16 @@ def frequent_words(docs: DataFrame, text_col: str, ranks: tuple[Column, int]) ->
     return literal_map(buckets, "array<int>")
 
 
-def encode(docs: DataFrame, ranks: dict[str, int], text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode(
+    docs: DataFrame,
+    ranks: dict[str, int],
+    text_col: str = "text",
+    ids_col: str = "ids",
+    frequent: int = FREQUENT_WORDS,
+) -> DataFrame:
     """``docs`` with the token ids of each text in the new column ``ids_col``."""
     literal = rank_map(ranks)
-    known = frequent_words(docs, text_col, literal)
+    known = frequent_words(docs, text_col, literal, frequent)
 
     def word_ids(word: Column) -> Column:
         return F.coalesce(look_up(known, word), fold_merges(to_bytes_text(word), literal))
@@ -169,10 +178,15 @@ def little_endian(ids: str, size: int) -> Column:
 
 
 def encode_and_decode(
-    docs: DataFrame, ranks: dict[str, int], id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    ranks: dict[str, int],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    frequent: int = FREQUENT_WORDS,
 ) -> DataFrame:
     """Per document its id, token ids, and the bytes decoded from these."""
-    encoded = encode(docs.select(id_col, text_col), ranks, text_col, ids := free_name(docs, "ids"))
+    ids = free_name(docs, "ids")
+    encoded = encode(docs.select(id_col, text_col), ranks, text_col, ids, frequent)
     return encoded.select(id_col, F.col(ids).alias("ids"), decode(ids, ranks).alias("decoded"))
 
 
@@ -185,12 +199,14 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return token_digests(read_table(spark, folder, "documents"), tokenizer_dir)
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    docs: DataFrame, tokenizer_dir: str | None = None, frequent: int = FREQUENT_WORDS
+) -> DataFrame:
     """Per document its id, number of tokens, and SHA-256 of ids and decoded bytes."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
     with open(path, encoding="ascii") as file:
         ranks = read_ranks(file.read())
-    return encode_and_decode(docs, ranks).select(
+    return encode_and_decode(docs, ranks, frequent=frequent).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(little_endian("ids", len(ranks)), 256).alias("ids_sha256"),
