@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.llm.tables import free_name, read_table
+from hackney.session import staged_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -40,6 +41,7 @@ PATTERN = (
 # and cost memory, about 1.5 kB each on Spark's driver.
 FREQUENT_WORDS = 250_000
 FREQUENT_BYTES = 32
+FREQUENT_FILES = 32
 
 NO_RANK = 2**31 - 1
 
@@ -122,22 +124,24 @@ def frequent_words(
 ) -> tuple[Column, int]:
     """The ids of the words found most often, at most ``most`` of them."""
     size = most // 2 + 1
-    frequent = (
+    # Written by map and read again, so that no plan with a shuffle holds the literals:
+    # Spark's driver keeps the text of every plan, once for each change at run time.
+    frequent = staged_table(
         docs.select(F.explode(split_words(text_col)).alias("word"))
         .groupBy("word")
         .count()
         .where((F.col("count") > 1) & (F.octet_length("word") <= FREQUENT_BYTES))
         .orderBy(F.desc("count"), "word")
         .limit(most)
-        .repartition(F.crc32("word") % size)
-        .select("word", fold_merges(to_bytes_text(F.col("word")), ranks).alias("ids"))
-    )
-    maps = frequent.groupBy((F.crc32("word") % size).alias("bucket")).agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("word", "ids")))).alias("words")
+        .groupBy((F.crc32("word") % size).alias("bucket"))
+        .agg(F.collect_list("word").alias("words"))
+        .repartition(FREQUENT_FILES),
+        "frequent-words",
     )
+    ids = F.transform("words", lambda word: F.struct(word, fold_merges(to_bytes_text(word), ranks)))
     buckets = ["{}"] * size
-    for row in maps.toLocalIterator():
-        buckets[row["bucket"]] = row["words"]
+    for row in frequent.select("bucket", F.to_json(F.map_from_entries(ids)).alias("ids")).collect():
+        buckets[row["bucket"]] = row["ids"]
     return literal_map(buckets, "array<int>")
 
 
