@@ -106,12 +106,6 @@ def weekday_name(n: Column | str) -> Column:
     return label.otherwise(WEEKDAY_NAMES[-1])
 
 
-def as_text(t: Column | str) -> Column:
-    """A wall-clock time as 'YYYY-MM-DD HH:MM:SS' text; null stays null."""
-    t = F.col(t) if isinstance(t, str) else t
-    return t.cast("string")
-
-
 def year_month(t: Column | str) -> Column:
     """YYYY-MM of a wall-clock timestamp, null for null."""
     t = F.col(t) if isinstance(t, str) else t

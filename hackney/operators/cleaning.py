@@ -37,9 +37,6 @@ FILE_MONTH = r"_tripdata_([0-9]{4}-[0-9]{2})"
 # Service prefix of a monthly trip file name.
 FILE_SERVICE = r"^(?:.*/)?([A-Za-z0-9]+)_tripdata_"
 
-# Months per year times a generous number of years: more distinct months
-# than this in one load means the input is not a set of monthly files.
-MAX_MONTHS = 12 * 200
 # A file month is YYYY-MM text, so a table keyed by it has at most
 # 10,000 years x 100 month codes rows, a few tens of megabytes at worst:
 # small enough to broadcast without measuring it first.
@@ -158,11 +155,6 @@ def drop_checked(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.drop(*columns)
 
 
-def replace_value(df: DataFrame, column: str, old: str, new: str) -> DataFrame:
-    """Replace one whole value of a column, such as a draft label, with another."""
-    return df.replace(old, new, subset=[column])
-
-
 def positive_filter(columns: Iterable[str]) -> Column:
     """True when every column is greater than 0; null and NaN fail.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hackney.functions.values import text_or_null
-from hackney.operators.lookup import BROADCAST_ROWS, require_unique_key
 from hackney.specs import ZONE_RENAMES, ZONE_SCHEMA
 
 
@@ -44,26 +43,19 @@ def zone_conflicts(zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_lookup(zones: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The cleaned zone table as a join-ready lookup, one row per location id.
+def zone_lookup(zones: DataFrame) -> DataFrame:
+    """The cleaned zone table, for joins on its location id.
 
     Fails when a location id has several rows, because a join would then
-    double trips. The table is read once: when it has at most ``max_rows``
-    rows it comes back whole, is checked for repeated ids and broadcast;
-    a larger table is checked with a Spark aggregate and joined by shuffle.
+    double trips.
     """
-    rows = zones.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        require_unique_key(zones, "location_id", "zone lookup")
-        return zones
-    seen: dict = {}
-    for r in rows:
-        key = r["location_id"]
-        if key is not None:
-            seen[key] = seen.get(key, 0) + 1
-            if seen[key] > 1:
-                raise ValueError(f"zone lookup: location_id {key} has several rows; lookup is ambiguous")
-    return F.broadcast(zones.sparkSession.createDataFrame(rows, zones.schema))
+    several = zone_conflicts(zones.where(F.col("location_id").isNotNull())).first()
+    if several:
+        raise ValueError(
+            f"zone lookup: location_id {several['location_id']} has several rows; "
+            "lookup is ambiguous"
+        )
+    return zones
 
 
 def join_zone(

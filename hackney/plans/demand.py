@@ -35,6 +35,7 @@ from hackney.plans.trips import (
     all_trips,
     cleaned_service,
     cleaned_zones,
+    trip_ends,
 )
 
 
@@ -42,6 +43,11 @@ def _pickups(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("pickup_time").isNotNull())
 
 
+def located_ends(trips: DataFrame) -> DataFrame:
+    """The trip ends that have both a location and a time."""
+    return trip_ends(trips).where(F.col("location_id").isNotNull() & F.col("time").isNotNull())
+
+
 def trips_all_services(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Every cleaned trip of the three services in one common layout."""
     return all_trips(spark, folder, ALL_SERVICES, year)
@@ -253,29 +259,54 @@ def trips_in_progress_by_hour(
 
 def zone_net_flow_by_day(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per location and day, arrivals minus departures over all services."""
-    trips = all_trips(spark, folder, ALL_SERVICES, year)
-    departures = trips.where(
-        F.col("pickup_location_id").isNotNull() & F.col("pickup_time").isNotNull()
-    ).select(
-        F.col("pickup_location_id").alias("location_id"),
-        F.to_date("pickup_time").alias("date"),
-        F.lit(1).alias("dep"),
-        F.lit(0).alias("arr"),
-    )
-    arrivals = trips.where(
-        F.col("dropoff_location_id").isNotNull() & F.col("dropoff_time").isNotNull()
-    ).select(
-        F.col("dropoff_location_id").alias("location_id"),
-        F.to_date("dropoff_time").alias("date"),
-        F.lit(0).alias("dep"),
-        F.lit(1).alias("arr"),
-    )
-    flows = departures.unionByName(arrivals).groupBy("location_id", "date").agg(
-        F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals")
+    ends = located_ends(all_trips(spark, folder, ALL_SERVICES, year))
+    flows = ends.groupBy("location_id", F.to_date("time").alias("date")).agg(
+        F.count_if(F.col("side") == "pickup").alias("departures"),
+        F.count_if(F.col("side") == "dropoff").alias("arrivals"),
     )
     return flows.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
 
 
+def vehicles_needed_by_zone(
+    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Vehicles that must stand at each location at midnight so that every pickup finds one.
+
+    Vehicles only wait where they arrived, and an arrival serves a pickup of the same
+    second. The day's largest surplus of departures over arrivals so far is the number
+    needed. Ends are counted per second first, so a window holds one day's seconds at most.
+    """
+    departure = F.col("side") == "pickup"
+    moments = (
+        located_ends(all_trips(spark, folder, ALL_SERVICES, year))
+        .groupBy("location_id", F.to_date("time").alias("date"), "time")
+        .agg(
+            F.count_if(departure).alias("departures"),
+            F.sum(F.when(departure, 1).otherwise(-1)).alias("change"),
+        )
+    )
+    day_so_far = (
+        Window.partitionBy("location_id", "date")
+        .orderBy("time")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    worst = F.min(F.struct((-F.col("shortfall")).alias("neg"), F.col("time")))
+    days = (
+        moments.withColumn("shortfall", F.sum("change").over(day_so_far))
+        .groupBy("location_id", "date")
+        .agg(F.sum("departures").alias("departures"), worst.alias("worst"))
+        .where(F.col("departures") > 0)
+    )
+    needed = F.greatest(-F.col("worst.neg"), F.lit(0).cast("bigint"))
+    return days.select(
+        "location_id",
+        "date",
+        "departures",
+        needed.alias("vehicles_needed"),
+        F.when(needed > 0, F.col("worst.time")).alias("needed_at"),
+    )
+
+
 def trip_time_labels(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per cleaned green trip: pickup text, hour, period, weekday and season."""
     trips = cleaned_service(spark, folder, "green", year)
@@ -473,3 +504,24 @@ PREVIEW_ZONES_SQL = (
     + " SELECT * FROM zone_clean ORDER BY location_id, borough NULLS FIRST, zone NULLS FIRST, "
     "service_zone NULLS FIRST LIMIT 5"
 )
+VEHICLES_NEEDED_BY_ZONE_SQL = (
+    ALL_TRIPS_SQL
+    + """
+, ends AS (
+  SELECT pickup_location_id AS location_id, pickup_time AS t, 1 AS change FROM trips
+  UNION ALL SELECT dropoff_location_id, dropoff_time, -1 FROM trips
+),
+moments AS (
+  SELECT location_id, CAST(t AS DATE) AS date, t, sum(change) AS change,
+    count(*) FILTER (WHERE change = 1) AS departures
+  FROM ends WHERE location_id IS NOT NULL AND t IS NOT NULL GROUP BY location_id, t
+),
+running AS (
+  SELECT *, sum(change) OVER (PARTITION BY location_id, date ORDER BY t) AS shortfall FROM moments
+)
+SELECT location_id, date, CAST(sum(departures) AS BIGINT) AS departures,
+  CAST(greatest(max(shortfall), 0) AS BIGINT) AS vehicles_needed,
+  CASE WHEN max(shortfall) > 0 THEN first(t ORDER BY shortfall DESC, t) END AS needed_at
+FROM running GROUP BY location_id, date HAVING sum(departures) > 0
+"""
+)

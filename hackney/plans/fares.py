@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney.functions.labels import seconds_between
-from hackney.functions.money import sum_cents
+from hackney.functions.money import cents, sum_cents
 from hackney.plans.trips import (
     CENTS_SQL,
     ALL_SERVICES,
@@ -162,6 +162,50 @@ def distance_histogram(
     return trips.groupBy("service", band.alias("band")).agg(F.count("*").alias("trips"))
 
 
+# What each part of the money paid is made of; only yellow trips have an airport fee.
+MONEY_PARTS = {
+    "fares": ["fare"],
+    "tips": ["tip"],
+    "tolls": ["tolls_amount"],
+    "surcharges": [
+        "extra", "mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee"
+    ],
+}
+
+
+def revenue_breakdown_by_month(
+    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Money paid per service and file month, split into parts, and what these don't explain."""
+    services = []
+    for service in MONEY_SERVICES:
+        trips = cleaned_service(spark, folder, service, year).where("total_amount IS NOT NULL")
+        parts = {
+            part: sum(F.coalesce(cents(c), F.lit(0)) for c in columns if c in trips.columns)
+            for part, columns in MONEY_PARTS.items()
+        }
+        services.append(
+            trips.select(
+                F.lit(service).alias("service"),
+                "source_month",
+                cents("total_amount").alias("total"),
+                *[amount.alias(part) for part, amount in parts.items()],
+            )
+        )
+    unexplained = F.col("total") - sum(F.col(part) for part in MONEY_PARTS)
+    return (
+        reduce(DataFrame.unionByName, services)
+        .groupBy("service", "source_month")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("total").cast("double").alias("total_amount"),
+            *[F.sum(part).cast("double").alias(part) for part in MONEY_PARTS],
+            F.sum(unexplained).cast("double").alias("unexplained"),
+            F.count_if(unexplained != 0).alias("mismatched_trips"),
+        )
+    )
+
+
 # The same results in DuckDB SQL over the raw tables.
 
 _MONEY = (
@@ -250,3 +294,29 @@ DISTANCE_HISTOGRAM_SQL = (
     + "SELECT service, CAST(least(floor(distance), 50) AS INTEGER) AS band, count(*) AS trips "
     "FROM trips WHERE service IN ('green', 'yellow') GROUP BY ALL"
 )
+
+
+def _part_sql(columns: list[str]) -> str:
+    return " + ".join(f"coalesce({CENTS_SQL.format(x=c)}, 0)" for c in columns)
+
+
+REVENUE_BREAKDOWN_BY_MONTH_SQL = (
+    ALL_TRIPS_SQL
+    + f"""
+, money AS (
+  SELECT 'green' AS service, *, CAST(NULL AS DOUBLE) AS airport_fee FROM green_clean
+  UNION ALL BY NAME SELECT 'yellow' AS service, * FROM yellow_clean
+),
+parts AS (
+  SELECT service, source_month, {CENTS_SQL.format(x='total_amount')} AS total,
+    {', '.join(f'{_part_sql(columns)} AS {part}' for part, columns in MONEY_PARTS.items())}
+  FROM money WHERE total_amount IS NOT NULL
+)
+SELECT service, source_month, count(*) AS trips, CAST(sum(total) AS DOUBLE) AS total_amount,
+  CAST(sum(fares) AS DOUBLE) AS fares, CAST(sum(tips) AS DOUBLE) AS tips,
+  CAST(sum(tolls) AS DOUBLE) AS tolls, CAST(sum(surcharges) AS DOUBLE) AS surcharges,
+  CAST(sum(total - fares - tips - tolls - surcharges) AS DOUBLE) AS unexplained,
+  count(*) FILTER (WHERE total <> fares + tips + tolls + surcharges) AS mismatched_trips
+FROM parts GROUP BY ALL
+"""
+)

@@ -7,13 +7,17 @@ the skewed trip side never shuffles for the join.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hackney.functions.labels import year_month
+from hackney.functions.labels import ntz_literal, year_month
 from hackney.functions.money import sum_cents
 from hackney.operators.ranking import best_per_group, top_k_per_group
 from hackney.operators.zones import join_zone, zone_lookup
+from hackney.plans.fares import money_trips
 from hackney.plans.questions import revenue_by_pickup_zone
 from hackney.plans.trips import (
     CENTS_SQL,
@@ -27,6 +31,8 @@ from hackney.plans.trips import (
     cleaned_service,
     cleaned_zones,
 )
+from hackney.sources.raw import read_table
+from hackney.specs import ZONE_EXTENTS_TABLE
 
 ZONE_COLUMNS = {"borough": "borough", "zone": "zone", "service_zone": "service_zone"}
 
@@ -317,6 +323,89 @@ def airport_trips_by_month(
         .agg(F.count("*").alias("trips"), sum_cents("total_amount").alias("total_amount"))
     )
 
+def unusual_demand_days(
+    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Pickups per borough and day of the year beside the weekday's median, ranked.
+
+    The day furthest from its weekday's median ranks first in its borough. Trips are
+    counted per location before they meet the zones, and a borough's days, at most one
+    row for each day of the year, are then filled up with zeros.
+    """
+    first, after = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
+    pickups = all_trips(spark, folder, ALL_SERVICES, year).where(
+        (F.col("pickup_time") >= ntz_literal(first)) & (F.col("pickup_time") < ntz_literal(after))
+    )
+    per_location = pickups.groupBy(
+        "pickup_location_id", F.to_date("pickup_time").alias("date")
+    ).agg(F.count("*").alias("trips"))
+    lookup = zone_lookup(cleaned_zones(spark, folder))
+    per_day = (
+        join_zone(per_location, lookup, "pickup_location_id", {"borough": "borough"})
+        .groupBy("borough", "date")
+        .agg(F.sum("trips").alias("trips"))
+    )
+    every_day = F.sequence(F.lit(first), F.lit(after - dt.timedelta(days=1)))
+    days = (
+        per_day.groupBy("borough")
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", "trips"))).alias("counted"))
+        .select("borough", "counted", F.explode(every_day).alias("date"))
+        .select(
+            "borough",
+            "date",
+            F.coalesce(F.try_element_at("counted", F.col("date")), F.lit(0)).alias("trips"),
+        )
+    )
+    same_weekday = Window.partitionBy("borough", F.dayofweek("date"))
+    usual = days.withColumn("usual_trips", F.median("trips").over(same_weekday))
+    furthest_first = Window.partitionBy("borough").orderBy(
+        F.desc(F.abs(F.col("trips") - F.col("usual_trips"))), "date"
+    )
+    return usual.withColumn("day_rank", F.row_number().over(furthest_first))
+
+
+FEET_PER_MILE = 5280
+
+
+def impossible_distance_trips(
+    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Green and yellow trips recorded as shorter than the gap between their zones.
+
+    The gap is the straight line between the zones' centres less both radii. Trips with
+    an end whose zone has no known place can't be checked and are left out.
+    """
+    extents = read_table(spark, folder, ZONE_EXTENTS_TABLE)
+    placed = reduce(
+        lambda rows, c: rows.where(F.col(c).isNotNull() & ~F.isnan(c)),
+        ("center_x", "center_y", "radius"),
+        extents,
+    )
+
+    def ends(side: str) -> DataFrame:
+        return placed.select(
+            F.col("LocationID").alias(f"{side}_location_id"),
+            F.col("center_x").alias(f"{side}_x"),
+            F.col("center_y").alias(f"{side}_y"),
+            F.col("radius").alias(f"{side}_radius"),
+        )
+
+    across = F.col("pickup_x") - F.col("dropoff_x")
+    along = F.col("pickup_y") - F.col("dropoff_y")
+    radii = F.col("pickup_radius") + F.col("dropoff_radius")
+    gap = (F.sqrt(across * across + along * along) - radii) / FEET_PER_MILE
+    columns = ["source_month", "vendor_id", "pickup_time", "dropoff_time",
+               "pickup_location_id", "dropoff_location_id", "distance"]
+    trips = money_trips(spark, folder, columns, year)
+    return (
+        trips.join(ends("pickup"), "pickup_location_id")
+        .join(ends("dropoff"), "dropoff_location_id")
+        .withColumn("gap_miles", gap)
+        .where(F.col("distance") < F.col("gap_miles"))
+        .select("service", *columns, "gap_miles")
+    )
+
+
 
 BOROUGH_FLOW_MATRIX_SQL = (
     ALL_TRIPS_SQL
@@ -341,3 +430,49 @@ SELECT service, pickup_month,
 FROM a WHERE fa OR ta GROUP BY ALL
 """
 )
+UNUSUAL_DEMAND_DAYS_SQL = (
+    ALL_TRIPS_SQL
+    + """
+, counted AS (
+  SELECT z.borough, CAST(pickup_time AS DATE) AS date, count(*) AS trips
+  FROM trips LEFT JOIN zone_clean z ON pickup_location_id = z.location_id
+  WHERE pickup_time >= TIMESTAMP '2019-01-01' AND pickup_time < TIMESTAMP '2020-01-01' GROUP BY ALL
+),
+days AS (
+  SELECT b.borough, CAST(d.day AS DATE) AS date
+  FROM (SELECT DISTINCT borough FROM counted) b,
+    range(TIMESTAMP '2019-01-01', TIMESTAMP '2020-01-01', INTERVAL 1 DAY) d(day)
+),
+filled AS (
+  SELECT days.borough, days.date, coalesce(c.trips, 0) AS trips
+  FROM days LEFT JOIN counted c ON c.borough IS NOT DISTINCT FROM days.borough AND c.date = days.date
+),
+usual AS (
+  SELECT *, median(trips) OVER (PARTITION BY borough, dayofweek(date)) AS usual_trips FROM filled
+)
+SELECT borough, date, trips, usual_trips, CAST(row_number() OVER (
+  PARTITION BY borough ORDER BY abs(trips - usual_trips) DESC, date) AS INTEGER) AS day_rank
+FROM usual
+"""
+)
+IMPOSSIBLE_DISTANCE_TRIPS_SQL = (
+    ALL_TRIPS_SQL
+    + """
+, placed AS (
+  SELECT LocationID AS id, center_x AS x, center_y AS y, radius AS r FROM zone_extents_raw
+  WHERE lower(concat_ws(' ', center_x, center_y, radius)) NOT LIKE '%nan%'
+    AND center_x IS NOT NULL AND center_y IS NOT NULL AND radius IS NOT NULL
+),
+money AS (
+  SELECT 'green' AS service, source_month, vendor_id, pickup_time, dropoff_time,
+    pickup_location_id, dropoff_location_id, distance FROM green_clean
+  UNION ALL
+  SELECT 'yellow', source_month, vendor_id, pickup_time, dropoff_time,
+    pickup_location_id, dropoff_location_id, distance FROM yellow_clean
+)
+SELECT money.*,
+  (sqrt((p.x - d.x) * (p.x - d.x) + (p.y - d.y) * (p.y - d.y)) - (p.r + d.r)) / 5280 AS gap_miles
+FROM money JOIN placed p ON p.id = pickup_location_id JOIN placed d ON d.id = dropoff_location_id
+WHERE distance < gap_miles
+"""
+)

@@ -1,10 +1,8 @@
 """Load jobs: clean raw monthly trips and zones into their tables.
 
-Each service's year is cleaned in one lazy plan and written in one job,
-partitioned by file month; Spark writes the months in parallel instead of
-one after another. Every load records the months it committed in the
-warehouse's load log, which is what lets a stopped load resume and a single
-month be replaced.
+A month's result depends on that month's files alone, so every load cleans, writes and
+records one month at a time. A load that stops loses one month at most, and the
+warehouse's load log tells a later run where to go on.
 """
 
 from __future__ import annotations
@@ -12,12 +10,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.functions.labels import month_starts
-from hackney.operators.cleaning import file_month, file_service
+from hackney.functions.money import sum_cents
+from hackney.operators.cleaning import (
+    check_raw_columns,
+    file_month,
+    file_service,
+    impute_monthly_mode,
+    normalise_values,
+    positive_filter,
+)
 from hackney.operators.zones import clean_zones
 from hackney.plans.trips import (
     ALL_SERVICES,
@@ -27,10 +34,18 @@ from hackney.plans.trips import (
     CLEAN_YELLOW_SQL,
     CLEAN_ZONES_SQL,
     DEFAULT_YEAR,
+    MONEY_SERVICES,
     clean_trips,
 )
 from hackney.session import scratch_path
-from hackney.sources.raw import raw_trips, raw_zones
+from hackney.sources.lake import (
+    lake_manifest,
+    land_service,
+    land_zones,
+    landed_trips,
+    landed_zones,
+)
+from hackney.sources.raw import raw_trips, raw_trips_from_csv, raw_zones, raw_zones_from_csv
 from hackney.sources.warehouse import Warehouse
 from hackney.specs import (
     RAW_TABLES,
@@ -55,13 +70,35 @@ def month_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(SOURCE_MONTH).agg(F.count("*").alias("rows"))
 
 
-def require_months(raw: DataFrame, spec: ServiceSpec, months: Iterable[str]) -> None:
-    """Fail unless the raw rows have a file for each of the months (``YYYY-MM``)."""
+def require_months(raw: DataFrame, spec: ServiceSpec, months: Iterable[str]) -> list[str]:
+    """The months with raw files; fail unless each of ``months`` (``YYYY-MM``) is one."""
     found = {r[0] for r in raw.select(file_month()).distinct().collect()}
     missing = sorted(set(months) - found)
     if missing:
         listed = ", ".join(f"{spec.service} {month}" for month in missing)
         raise ValueError(f"missing monthly files, load not started: {listed}")
+    return sorted(found)
+
+
+def month_rows(raw: DataFrame, spec: ServiceSpec, *months: str) -> DataFrame:
+    """Raw rows of some file months; the names' start lets the scan skip row groups."""
+    named = [F.col(SOURCE_FILE).startswith(f"{spec.file_prefix}{month}") for month in months]
+    return raw.where(reduce(or_, named, F.lit(False))).where(file_month().isin(*months))
+
+
+def load_months(
+    warehouse: Warehouse, raw: DataFrame, spec: ServiceSpec, months: Iterable[str], year: int
+) -> None:
+    """Load months one after another, replacing what a stopped run left of them."""
+    for month in months:
+        fresh = clean_trips(month_rows(raw, spec, month), spec, year)
+        warehouse.replace_partitions(spec.table, fresh)
+        record_month(warehouse, spec, month)
+
+
+def record_month(warehouse: Warehouse, spec: ServiceSpec, month: str) -> None:
+    rows = warehouse.read(spec.table).where(F.col(SOURCE_MONTH) == month)
+    warehouse.record_months(spec.table, month_counts(rows))
 
 
 def load_trips(
@@ -71,14 +108,14 @@ def load_trips(
     year: int = DEFAULT_YEAR,
     months: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Create the service's table, append the cleaned year, report its size.
+    """Create the service's table, load its months, report its size.
 
-    ``months`` must all have raw files, by default those of the whole year.
+    ``months`` are loaded and must all have raw files. By default every month with files
+    is loaded, and no month of the year may lack them.
     """
-    require_months(raw, spec, month_starts(year) if months is None else months)
+    found = require_months(raw, spec, month_starts(year) if months is None else months)
     warehouse.create_table(spec.table, spec.table_schema(), SOURCE_MONTH)
-    warehouse.append(spec.table, clean_trips(raw, spec, year))
-    warehouse.record_months(spec.table, month_counts(warehouse.read(spec.table)))
+    load_months(warehouse, raw, spec, found if months is None else months, year)
     return _report(warehouse.stats(spec.table))
 
 
@@ -157,13 +194,6 @@ def year_load_all_services(
     return spark.createDataFrame(stats.collect(), stats.schema)
 
 
-def month_rows(raw: DataFrame, spec: ServiceSpec, month: str) -> DataFrame:
-    """Raw rows of one file month; the name's start lets the scan skip row groups."""
-    return raw.where(F.col(SOURCE_FILE).startswith(f"{spec.service}_tripdata_{month}")).where(
-        file_month() == month
-    )
-
-
 def reload_month(
     warehouse: Warehouse, raw: DataFrame, spec: ServiceSpec, month: str, year: int = DEFAULT_YEAR
 ) -> None:
@@ -174,8 +204,7 @@ def reload_month(
     """
     fresh = clean_trips(month_rows(raw, spec, month), spec, year)
     warehouse.replace_month(spec.table, fresh, month)
-    rows = warehouse.read(spec.table).where(F.col(SOURCE_MONTH) == month)
-    warehouse.record_months(spec.table, month_counts(rows))
+    record_month(warehouse, spec, month)
 
 
 def resume_load(
@@ -185,10 +214,8 @@ def resume_load(
 ) -> DataFrame:
     """Load, or finish loading, a year of trips; each month ends up loaded once.
 
-    Months the load log records as committed are left alone. Every other
-    month is cleaned and written with dynamic partition overwrite, which
-    replaces whatever a stopped run left in that month's folder, and is then
-    recorded. Running it again after any stop gives the same tables.
+    Months the load log records as committed are left alone. Running it again after any
+    stop gives the same tables.
     """
     for service, raw in raw_by_service.items():
         spec = SERVICES[service]
@@ -196,11 +223,9 @@ def resume_load(
             warehouse.create_table(spec.table, spec.table_schema(), SOURCE_MONTH)
         # One row per month.
         committed = warehouse.committed_months(spec.table).select("source_month").distinct()
-        done = [row.source_month for row in committed.collect()]
-        pending = clean_trips(raw.where(~file_month().isin(done)), spec, year)
-        warehouse.replace_partitions(spec.table, pending.select(*spec.table_columns))
-        written = warehouse.read(spec.table).where(~F.col(SOURCE_MONTH).isin(done))
-        warehouse.record_months(spec.table, month_counts(written))
+        done = {row.source_month for row in committed.collect()}
+        pending = [month for month in require_months(raw, spec, ()) if month not in done]
+        load_months(warehouse, raw, spec, pending, year)
     return stored_month_counts(warehouse, list(raw_by_service))
 
 
@@ -231,39 +256,73 @@ def reload_month_job(
     return month_counts(wh.read(spec.table)).select(SOURCE_MONTH, "rows")
 
 
+def load_delivered_files(
+    warehouse: Warehouse, delivered: str, zone_file: str, lake: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Land delivered CSV files in the lake, load the tables from there, and report both.
+
+    ``delivered`` holds the monthly trip files, plain or gzipped, with columns in any order.
+    """
+    spark = warehouse.spark
+    for service in ALL_SERVICES:
+        land_service(raw_trips_from_csv(spark, delivered, service), lake, service, "csv")
+    land_zones(raw_zones_from_csv(spark, zone_file), lake)
+    trips = {s: landed_trips(spark, lake, SERVICES[s], "csv") for s in ALL_SERVICES}
+    zones = landed_zones(spark, lake)
+    load_year(warehouse, zones, trips, year)
+
+    def counted(landed: DataFrame, table: str, month: Column, amount: Column) -> DataFrame:
+        """Landed and loaded rows per month of one table."""
+        loaded = warehouse.read(table).groupBy(month.alias("month")).agg(
+            F.count("*").alias("loaded_rows"), sum_cents(amount).alias("total_amount")
+        )
+        arrived = landed.groupBy("month").agg(F.count("*").alias("landed_rows"))
+        same = arrived["month"].eqNullSafe(loaded["month"])
+        return arrived.join(loaded, same, "left").select(
+            F.lit(table).alias("table_name"),
+            arrived["month"].alias(SOURCE_MONTH),
+            "landed_rows",
+            F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"),
+            "total_amount",
+        )
+
+    none = F.lit(None)
+    parts = [counted(zones.select(none.cast("string").alias("month")), ZONE_TABLE, none.cast("string"), none)]
+    for service, landed in trips.items():
+        table = SERVICES[service].table
+        amount = F.col("total_amount") if service in MONEY_SERVICES else none
+        parts.append(
+            counted(landed.select(file_month().alias("month")), table, F.col(SOURCE_MONTH), amount)
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_audit_counts(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Per service and file month: raw, deduplicated and loaded rows, imputed codes."""
-    from hackney.operators.cleaning import check_raw_columns, normalise_values, positive_filter
-    from hackney.plans.trips import deduplicate, prepare
+    """Per service and file month: raw, deduplicated and loaded rows, imputed codes.
 
+    The grouping that finds repeated rows also counts them and their filled rate codes.
+    """
     parts = []
     for service in ALL_SERVICES:
         spec = SERVICES[service]
-        raw = raw_trips(spark, folder, service)
-        typed = normalise_values(check_raw_columns(raw, spec), spec)
+        rows = normalise_values(check_raw_columns(raw_trips(spark, folder, service), spec), spec)
+        imputed = F.lit(None).cast("bigint")
         if spec.impute_mode:
             code = spec.impute_mode[0]
-            imputed = F.when(
-                F.count(code) > 0, F.count_if(F.col(code).isNull())
-            ).otherwise(F.lit(0))
-        else:
-            imputed = F.lit(None)
-        arrived = typed.groupBy(SOURCE_MONTH).agg(
-            F.count("*").alias("raw_rows"), imputed.cast("bigint").alias("imputed_rate_codes")
-        )
-        deduped = deduplicate(prepare(raw, spec), spec)
+            lacking = rows.withColumn("lacks_code", F.col(code).isNull())
+            rows = impute_monthly_mode(lacking, spec.impute_mode)
+            imputed = F.count_if(F.col("lacks_code") & F.col(code).isNotNull())
+        value = [c for c in rows.columns if c not in (SOURCE_FILE, "lacks_code")]
         kept = positive_filter(spec.positive) if spec.positive else F.lit(True)
-        survived = deduped.groupBy(SOURCE_MONTH).agg(
-            F.count("*").alias("deduped_rows"), F.count_if(kept).alias("loaded_rows")
-        )
         parts.append(
-            arrived.join(survived, SOURCE_MONTH, "left").select(
-                F.lit(service).alias("service"),
-                SOURCE_MONTH,
-                "raw_rows",
-                F.coalesce("deduped_rows", F.lit(0)).alias("deduped_rows"),
-                F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"),
-                "imputed_rate_codes",
+            rows.groupBy(*value)
+            .agg(F.count("*").alias("copies"), imputed.alias("imputed"))
+            .groupBy(F.lit(service).alias("service"), SOURCE_MONTH)
+            .agg(
+                F.sum("copies").alias("raw_rows"),
+                F.count("*").alias("deduped_rows"),
+                F.count_if(kept).alias("loaded_rows"),
+                F.sum("imputed").alias("imputed_rate_codes"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
@@ -383,8 +442,6 @@ def land_monthly_files(
     spark: SparkSession, folder: str, lake: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Land every raw monthly file of each service in the lake; return the manifest."""
-    from hackney.sources.lake import lake_manifest, land_service
-
     lake = lake or scratch_path(spark, "lake")
     for service in ALL_SERVICES:
         land_service(raw_trips(spark, folder, service), lake, service, fmt)

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from hackney.functions.labels import hour_start, ntz_literal, seconds_between, weekday_number
 from hackney.plans.fares import money_trips
 from hackney.plans.trips import ALL_SERVICES, DEFAULT_YEAR, all_trips, cleaned_service
-from hackney.operators.lookup import small_side
 from hackney.session import checkpoint_root
 
 SEED = 7
@@ -129,7 +128,7 @@ def fare_anomaly_scores(
     scale = scored.groupBy("rate_code_s").agg(
         (1.4826 * F.percentile_approx(F.abs("residual"), 0.5, 10_000)).alias("scale")
     )
-    scored = scored.join(small_side(scale), "rate_code_s", "left")
+    scored = scored.join(scale, "rate_code_s", "left")
     score = F.abs(F.col("residual")) / F.greatest(F.col("scale"), F.lit(0.01))
     out = scored.select(
         "service", "source_month", "pickup_time", "rate_code_id", "distance",

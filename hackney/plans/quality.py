@@ -26,7 +26,6 @@ from hackney.operators.cleaning import (
     check_raw_columns,
     normalise_values,
 )
-from hackney.operators.lookup import small_side
 from hackney.operators.zones import zone_conflicts
 from hackney.plans.trips import (
     ALL_SERVICES,
@@ -39,6 +38,7 @@ from hackney.plans.trips import (
     cleaned_zones,
     deduplicate,
     prepare,
+    trip_ends,
 )
 from hackney.session import scratch_path
 from hackney.sources.raw import raw_trips
@@ -212,21 +212,15 @@ def unmatched_location_ids(
 ) -> DataFrame:
     """Location ids used by cleaned trips that no zone row has, per service and side.
 
-    Trips are counted per id first; only those few counted rows meet the
-    zone ids, in a broadcast anti join.
+    Trips are counted per id first, so only those few counted rows meet the zone ids.
     """
-    trips = all_trips(spark, folder, ALL_SERVICES, year)
-    sides = [
-        trips.select("service", F.lit(side).alias("side"), F.col(f"{side}_location_id").alias("location_id"))
-        for side in ("pickup", "dropoff")
-    ]
     used = (
-        reduce(DataFrame.unionByName, sides)
+        trip_ends(all_trips(spark, folder, ALL_SERVICES, year))
         .where(F.col("location_id").isNotNull())
         .groupBy("service", "side", "location_id")
         .agg(F.count("*").alias("trips"))
     )
-    known = small_side(cleaned_zones(spark, folder).select("location_id").distinct())
+    known = cleaned_zones(spark, folder).select("location_id")
     return used.join(known, "location_id", "left_anti").select(
         "service", "side", "location_id", "trips"
     )

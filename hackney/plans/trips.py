@@ -109,6 +109,22 @@ def all_trips(
     return reduce(DataFrame.unionByName, parts)
 
 
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Two rows per trip, its pickup and its dropoff: service, side, location_id, time.
+
+    Both come from one pass, so the trips are cleaned once.
+    """
+    ends = [
+        F.struct(
+            F.lit(side).alias("side"),
+            F.col(f"{side}_location_id").alias("location_id"),
+            F.col(f"{side}_time").alias("time"),
+        )
+        for side in ("pickup", "dropoff")
+    ]
+    return trips.select("service", F.inline(F.array(*ends)))
+
+
 # The same cleaning stated in DuckDB SQL over the raw tables, as an
 # independent statement of the rules. Each constant is a list of CTEs that
 # end in green_clean, yellow_clean, fhv_clean or zone_clean; the queries'

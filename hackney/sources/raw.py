@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hackney.specs import RAW_TABLES, ZONE_RAW_TABLE
+from hackney.specs import RAW_TABLES, REDELIVERED_TABLES, ZONE_RAW_TABLE
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +20,11 @@ def raw_trips(spark: SparkSession, folder: str, service: str) -> DataFrame:
     return read_table(spark, folder, RAW_TABLES[service])
 
 
+def redelivered_trips(spark: SparkSession, folder: str, service: str) -> DataFrame:
+    """Corrected monthly files that arrived after the first ones, in the raw layout."""
+    return read_table(spark, folder, REDELIVERED_TABLES[service])
+
+
 def raw_zones(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ZONE_RAW_TABLE)
 

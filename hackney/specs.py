@@ -187,7 +187,9 @@ SERVICES = {s.service: s for s in (GREEN, YELLOW, FHV)}
 
 # Raw table holding each service's monthly files, and the zone lookup.
 RAW_TABLES = {"green": "green_trips_raw", "yellow": "yellow_trips_raw", "fhv": "fhv_trips_raw"}
+REDELIVERED_TABLES = {s: f"{s}_redelivered_raw" for s in SERVICES}
 ZONE_RAW_TABLE = "zone_lookup_raw"
+ZONE_EXTENTS_TABLE = "zone_extents_raw"
 ZONE_TABLE = "taxi_zone"
 
 # Zone lookup: raw header -> table column. The service-zone header is

@@ -7,7 +7,16 @@ import os
 
 import duckdb
 
-RAW_VIEWS = ("green_trips_raw", "yellow_trips_raw", "fhv_trips_raw", "zone_lookup_raw")
+RAW_VIEWS = (
+    "green_trips_raw",
+    "yellow_trips_raw",
+    "fhv_trips_raw",
+    "zone_lookup_raw",
+    "green_redelivered_raw",
+    "yellow_redelivered_raw",
+    "fhv_redelivered_raw",
+    "zone_extents_raw",
+)
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

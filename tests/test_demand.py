@@ -21,6 +21,7 @@ CASES = [
     (d.service_share_by_zone, d.SERVICE_SHARE_BY_ZONE_SQL),
     (d.trips_in_progress_by_hour, d.TRIPS_IN_PROGRESS_BY_HOUR_SQL),
     (d.zone_net_flow_by_day, d.ZONE_NET_FLOW_BY_DAY_SQL),
+    (d.vehicles_needed_by_zone, d.VEHICLES_NEEDED_BY_ZONE_SQL),
     (d.trip_time_labels, d.TRIP_TIME_LABELS_SQL),
     (d.preview_zones, d.PREVIEW_ZONES_SQL),
 ]

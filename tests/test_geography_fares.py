@@ -22,6 +22,9 @@ CASES = [
     (g.revenue_rollup_borough_zone, g.REVENUE_ROLLUP_BOROUGH_ZONE_SQL),
     (g.borough_flow_matrix, g.BOROUGH_FLOW_MATRIX_SQL),
     (g.airport_trips_by_month, g.AIRPORT_TRIPS_BY_MONTH_SQL),
+    (g.unusual_demand_days, g.UNUSUAL_DEMAND_DAYS_SQL),
+    (g.impossible_distance_trips, g.IMPOSSIBLE_DISTANCE_TRIPS_SQL),
+    (f.revenue_breakdown_by_month, f.REVENUE_BREAKDOWN_BY_MONTH_SQL),
     (f.trip_duration_summary, f.TRIP_DURATION_SUMMARY_SQL),
     (f.average_speed_by_hour, f.AVERAGE_SPEED_BY_HOUR_SQL),
     (f.tip_rate_by_payment_type, f.TIP_RATE_BY_PAYMENT_TYPE_SQL),

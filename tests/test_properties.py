@@ -97,24 +97,18 @@ def test_time_text_and_missing_tokens(spark, values):
         assert kept == (None if v in MISSING_TOKENS else v)
 
 
-def test_small_operators(spark):
-    from hackney.functions.labels import as_text, interval_contained
-    from hackney.operators.cleaning import replace_value
+def test_interval_contained(spark):
+    from hackney.functions.labels import interval_contained
 
     df = spark.createDataFrame(
-        [("winter_0", "2019-02-28 23:59:59", "2019-03-01 00:00:00"), ("spring", None, "2019-03-02 00:00:00")],
-        "season string, p string, d string",
-    ).select("season", F.col("p").cast("timestamp_ntz").alias("p"), F.col("d").cast("timestamp_ntz").alias("d"))
-    out = replace_value(df, "season", "winter_0", "winter").select(
-        "season",
-        as_text("p"),
+        [("2019-02-28 23:59:59", "2019-03-01 00:00:00"), (None, "2019-03-02 00:00:00")],
+        "p string, d string",
+    ).select(F.col("p").cast("timestamp_ntz").alias("p"), F.col("d").cast("timestamp_ntz").alias("d"))
+    out = df.select(
         interval_contained("p", "d", dt.date(2019, 3, 1), dt.date(2019, 5, 31)),
         interval_contained("p", "d", dt.date(2018, 12, 1), dt.date(2019, 3, 1)),
     ).collect()
-    assert [tuple(r) for r in out] == [
-        ("winter", "2019-02-28 23:59:59", False, True),
-        ("spring", None, None, False),
-    ]
+    assert [tuple(r) for r in out] == [(False, True), (None, False)]
 
 
 @SETTINGS
