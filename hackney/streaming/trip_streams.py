@@ -17,14 +17,22 @@ the file months each micro-batch touches with the batch pipeline
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hackney.functions.labels import hour_start, instant_wall_clock, wall_clock_instant
+from hackney.functions.labels import (
+    hour_start,
+    instant_wall_clock,
+    ntz_literal,
+    wall_clock_instant,
+)
 from hackney.functions.money import cents
+from hackney.functions.values import strict_time
 from hackney.operators.cleaning import (
     check_raw_columns,
     file_month,
@@ -36,7 +44,7 @@ from hackney.operators.cleaning import (
 )
 from hackney.operators.zones import zone_lookup
 from hackney.plans.trips import DEFAULT_YEAR, clean_trips
-from hackney.sources.csv_files import CSV_READ_OPTIONS
+from hackney.sources.csv_files import CSV_READ_OPTIONS, filesystem_path
 from hackney.specs import SERVICES, SOURCE_FILE, SOURCE_MONTH, ServiceSpec
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -239,33 +247,53 @@ def hourly_zone_totals(spark: SparkSession, work: str) -> DataFrame:
     )
 
 
+# Part of the name of the file that tells a stream that no more files follow.
+END_OF_FEED = "end-of-feed"
+
+
+def end_feed(landing: str, spec: ServiceSpec, year: int = DEFAULT_YEAR) -> None:
+    """Land a file without trips that lets the year's last hours close."""
+    filesystem, folder = filesystem_path(landing)
+    name = f"{spec.file_prefix}{year:04d}-12-{END_OF_FEED}.csv"
+    lines = [",".join(spec.raw_columns), "," * (len(spec.raw_columns) - 1), ""]
+    with filesystem.open_output_stream(f"{folder}/{name}") as out:
+        out.write("\n".join(lines).encode())
+
+
 def hourly_counts_with_watermark(
     spark: SparkSession,
     landing: str,
     table_path: str,
     checkpoint: str,
-    delay: str = "2 hours",
-    files_per_batch: int = 1,
+    delay: str = "32 days",
+    files_per_batch: int = 4,
     year: int = DEFAULT_YEAR,
     once: bool = True,
 ) -> StreamingQuery:
     """Yellow pickups per clock hour, each hour emitted once when it closes.
 
-    The watermark trails the latest pickup seen by ``delay``; a trip whose
-    hour has already closed is dropped. Pickups outside the year are left
-    out first, since one junk year far in the future would close every hour
-    at once.
+    Files are expected in month order. The watermark trails the latest pickup seen by
+    ``delay``, which covers one month's files, however many there are; later trips are
+    dropped, and ``late_trips`` tells how many. State older than the watermark expires.
+    Pickups outside the year are left out first, since one junk year far in the future
+    would close every hour at once. The last hours close after ``end_feed``.
     """
     use_rocksdb_state(spark)
     spec = SERVICES["yellow"]
-    trips = clean_stream(trip_file_stream(spark, landing, spec, files_per_batch), spec, year)
-    first = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
-    after = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
-    timed = trips.where((F.col("pickup_time") >= first) & (F.col("pickup_time") < after)).select(
-        wall_clock_instant("pickup_time").alias("event_time")
+    rows = normalise_values(
+        check_raw_columns(trip_file_stream(spark, landing, spec, files_per_batch), spec), spec
     )
+    first, after = ntz_literal(dt.date(year, 1, 1)), ntz_literal(dt.date(year + 1, 1, 1))
+    is_end = F.col(SOURCE_FILE).contains(END_OF_FEED)
+    pickup = strict_time(spec.pickup, f"{spec.service}.{spec.pickup}")
+    loaded = positive_filter(spec.positive) & (pickup >= first) & (pickup < after)
+    closing = after + F.expr(f"INTERVAL {delay}") + F.expr("INTERVAL 1 HOUR")
     counts = (
-        timed.withWatermark("event_time", delay)
+        rows.where(is_end | loaded)
+        .withColumn("event_time", wall_clock_instant(F.when(is_end, closing).otherwise(pickup)))
+        .drop(SOURCE_FILE)
+        .withWatermark("event_time", delay)
+        .dropDuplicates()
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("trips"))
         .select(instant_wall_clock(F.col("window.start")).alias("hour_start"), "trips")
@@ -278,6 +306,16 @@ def hourly_counts_with_watermark(
     )
 
 
+def late_trips(query: StreamingQuery) -> int:
+    """Trips dropped for arriving later than the delay, over the query's recent batches."""
+    return sum(
+        operator["numRowsDroppedByWatermark"]
+        for progress in query.recentProgress
+        for operator in json.loads(progress.json)["stateOperators"]
+        if operator["operatorName"] == "dedupe"
+    )
+
+
 def running_revenue_by_borough(
     spark: SparkSession,
     landings: dict[str, str],
