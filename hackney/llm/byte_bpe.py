@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import uuid
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,11 +139,24 @@ def frequent_words(
         .repartition(FREQUENT_FILES),
         "frequent-words",
     )
-    ids = F.transform("words", lambda word: F.struct(word, fold_merges(to_bytes_text(word), ranks)))
-    buckets = ["{}"] * size
-    for row in frequent.select("bucket", F.to_json(F.map_from_entries(ids)).alias("ids")).collect():
-        buckets[row["bucket"]] = row["ids"]
-    return literal_map(buckets, "array<int>")
+    ids = F.transform(
+        "words",
+        lambda word: F.struct(word.alias("word"), fold_merges(to_bytes_text(word), ranks).alias("ids")),
+    )
+    encoded = staged_table(frequent.select("bucket", ids.alias("ids")), "frequent-ids")
+    spark = docs.sparkSession
+    every_bucket = spark.range(size).join(encoded, F.col("id") == F.col("bucket"), "left")
+    none = F.array().cast(encoded.schema["ids"].dataType)
+    in_order = F.array_sort(F.collect_list(F.struct("id", F.coalesce("ids", none).alias("ids"))))
+    buckets = every_bucket.agg(in_order.alias("buckets")).select(
+        F.transform("buckets", lambda bucket: F.map_from_entries(bucket["ids"])).alias("buckets")
+    )
+    # A session variable stays inside the JVM in Spark's compact format, and becomes a
+    # literal where it is used. A literal sent from Python takes several times the memory.
+    name = f"frequent_words_{uuid.uuid4().hex}"
+    spark.sql(f"DECLARE VARIABLE {name} array<map<string, array<int>>>")
+    spark.sql(f"SET VARIABLE {name} = (SELECT buckets FROM {{buckets}})", buckets=buckets)
+    return F.col(name), size
 
 
 def encode(
