@@ -39,7 +39,7 @@ PATTERN = (
 )
 
 # Frequent words encoded once, and their greatest length in bytes. More words save time
-# and cost memory, about 1.5 kB each on Spark's driver.
+# and cost memory on Spark's driver.
 FREQUENT_WORDS = 250_000
 FREQUENT_BYTES = 32
 FREQUENT_FILES = 32
