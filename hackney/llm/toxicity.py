@@ -21,6 +21,7 @@ pass through ``drop_toxic`` unchanged.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -172,7 +173,10 @@ def train_on(
     label_col: str = "toxic",
     sample: int = SAMPLE,
 ) -> ToxicityModel:
-    """Train on at most ``sample`` documents of each label."""
+    """Train on at most ``sample`` documents of each label.
+
+    A task does the training, so Spark's driver holds only the finished model.
+    """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     order = F.xxhash64("id"), F.col("id")
     picked = [known.where(F.col("label") == label).orderBy(*order).limit(sample) for label in (0, 1)]
@@ -181,9 +185,18 @@ def train_on(
     )
     # At most twice the sample size, so it is always small enough to broadcast.
     chosen = F.broadcast(picked[0].unionByName(picked[1]))
-    rows = texts.join(chosen, "id").select("text", "label", F.xxhash64("id").alias("at")).collect()
-    rows.sort(key=lambda r: (r["label"], r["at"], r["text"]))
-    return train([r["text"] for r in rows], [r["label"] for r in rows])
+    rows = texts.join(chosen, "id").select("text", "label", F.xxhash64("id").alias("at"))
+    trained = rows.repartition(1).mapInPandas(trained_model, "model binary").head()
+    return pickle.loads(trained["model"]) if trained else train([], [])
+
+
+def trained_model(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row with the model that the rows of all parts teach; none without rows."""
+    parts = list(parts)
+    if parts:
+        rows = pd.concat(parts).sort_values(["label", "at", "text"])
+        model = train(rows["text"].tolist(), rows["label"].tolist())
+        yield pd.DataFrame({"model": [pickle.dumps(model)]})
 
 
 def toxicity(model: ToxicityModel, text_col: str, spark: SparkSession) -> Column:

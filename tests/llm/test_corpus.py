@@ -88,6 +88,10 @@ def test_held_out_insults_are_recognised(spark):
     assert scores[0] < 0.5 and scores[1] < 0.5 < scores[2]
     nothing = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(docs, nothing).count() == 3
+    corpus = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    known = spark.createDataFrame(list(enumerate(labels[:400])), "doc_id long, toxic int")
+    kept = {r.doc_id for r in toxicity.drop_toxic(corpus, known).collect()}
+    assert sum((i in kept) == (label == 0) for i, label in enumerate(labels)) > 570
 
 
 def test_shards_hold_each_row_once_in_gapless_slots(spark, scratch_dir):
