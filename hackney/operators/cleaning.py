@@ -100,30 +100,38 @@ def normalise_values(df: DataFrame, spec: ServiceSpec) -> DataFrame:
     return df.select(*cols)
 
 
-def monthly_modes(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def monthly_modes(
+    df: DataFrame, columns: Iterable[str], checked: Iterable[str] = ()
+) -> DataFrame:
     """Most frequent present value of each column per source month.
 
     Ties go to the smallest value; a month with no present value gets null.
     ``mode`` aggregates partially on each task, so the shuffle carries one
     small map per task and month.
+
+    The values of ``checked`` columns are counted in every row. One that can't be parsed
+    then fails the job, even if a later filter would have removed its row unread.
     """
+    parsed = sum((F.count(c) for c in checked), F.lit(0))
     return df.groupBy(SOURCE_MONTH).agg(
-        *[F.mode(c, deterministic=True).alias(c) for c in columns]
+        *[F.when(parsed >= 0, F.mode(c, deterministic=True)).alias(c) for c in columns]
     )
 
 
-def impute_monthly_mode(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def impute_monthly_mode(
+    df: DataFrame, columns: Iterable[str], checked: Iterable[str] = ()
+) -> DataFrame:
     """Fill missing values with the source month's most frequent value.
 
     The modes come from a partial aggregate over the same scan and are
     broadcast back: one row per file month, whose YYYY-MM key bounds the
     table's size (``MONTH_KEYS_BOUND``), so the trip rows never shuffle for
-    the fill and no separate job runs first.
+    the fill and no separate job runs first. ``checked`` is as in ``monthly_modes``.
     """
     columns = list(columns)
     if not columns:
         return df
-    modes = monthly_modes(df, columns).select(
+    modes = monthly_modes(df, columns, checked).select(
         SOURCE_MONTH, *[F.col(c).alias(f"__mode_{c}") for c in columns]
     )
     filled = df.join(F.broadcast(modes), SOURCE_MONTH, "left")

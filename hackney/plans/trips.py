@@ -30,7 +30,7 @@ from hackney.operators.cleaning import (
 from hackney.operators.zones import clean_zones
 from hackney.sources.raw import raw_trips, raw_zones
 from hackney.sources.warehouse import Warehouse
-from hackney.specs import SERVICES, ZONE_TABLE, ServiceSpec
+from hackney.specs import INT_TEXT, SERVICES, ZONE_TABLE, ServiceSpec
 
 DEFAULT_YEAR = 2019
 ALL_SERVICES = ("green", "yellow", "fhv")
@@ -53,7 +53,8 @@ COMMON_COLUMNS = (
 def prepare(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     """Raw rows bound by name, typed, with missing values as null and imputed."""
     typed = normalise_values(check_raw_columns(raw, spec), spec)
-    return impute_monthly_mode(typed, spec.impute_mode)
+    whole_numbers = [f.raw for f in spec.fields if f.kind == INT_TEXT]
+    return impute_monthly_mode(typed, spec.impute_mode, whole_numbers)
 
 
 def deduplicate(prepared: DataFrame, spec: ServiceSpec) -> DataFrame:

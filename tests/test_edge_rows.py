@@ -110,6 +110,14 @@ def test_bad_time_in_a_dropped_row_is_ignored(spark):
     assert clean_trips(_raw(spark, bad), GREEN).count() == 0
 
 
+@pytest.mark.parametrize("column", ["RatecodeID", "passenger_count", "trip_type"])
+def test_a_fraction_fails_even_in_a_dropped_row(spark, column):
+    dropped = F.col("trip_distance") == 0
+    raw = _raw(spark, ROWS).withColumn(column, F.when(dropped, "1.5").otherwise(F.col(column)))
+    with pytest.raises(Exception, match="not integer text"):
+        clean_trips(raw, GREEN).collect()
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     raw = _raw(spark, ROWS)
     a = Counter(map(tuple, clean_trips(raw, GREEN).collect()))
