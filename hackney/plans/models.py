@@ -4,7 +4,7 @@ Training runs distributed (gradient and moment sums are tree-aggregated
 across tasks); features are built with Spark expressions and the
 categorical ids are indexed and one-hot encoded, so nothing is collected to
 the driver but model coefficients and a handful of summary numbers. The
-training input is checkpointed before fitting, so each optimiser pass reads
+training input is written as a table before fitting, so each optimiser pass reads
 stored features instead of re-cleaning the raw files.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hackney.functions.labels import hour_start, ntz_literal, seconds_between, weekday_number
 from hackney.plans.fares import money_trips
 from hackney.plans.trips import ALL_SERVICES, DEFAULT_YEAR, all_trips, cleaned_service
-from hackney.session import checkpoint_root
+from hackney.session import checkpoint_root, staged_table
 
 SEED = 7
 
@@ -86,13 +86,17 @@ def fare_regression(
     code, pickup hour and both locations; the baseline predicts the mean
     training fare.
     """
-    checkpoint_root(spark)
-    trips = fare_features(
-        usable_for_fares(cleaned_service(spark, folder, "yellow", year))
-    ).checkpoint(eager=True)
+    usable = usable_for_fares(cleaned_service(spark, folder, "yellow", year))
+    categorical = ["rate_code", "hour", "pickup", "dropoff"]
+    trips = staged_table(
+        fare_features(usable).select(
+            "source_month", "fare", "distance", "minutes", *[f"{c}_s" for c in categorical]
+        ),
+        "fare-features",
+    )
     train = trips.where(F.col("source_month") <= last_training_month)
     test = trips.where(F.col("source_month") > last_training_month)
-    model = fare_pipeline(["rate_code", "hour", "pickup", "dropoff"]).fit(train)
+    model = fare_pipeline(categorical).fit(train)
     mean_fare = train.agg(F.avg("fare")).collect()[0][0]
     scored = model.transform(test)
     return scored.agg(
@@ -120,9 +124,14 @@ def fare_anomaly_scores(
          "dropoff_location_id", "rate_code_id", "distance", "fare"],
         year,
     )
-    featured = fare_features(trips)
-    checkpoint_root(spark)
-    timed = featured.where(F.col("minutes").isNotNull()).checkpoint(eager=True)
+    featured = staged_table(
+        fare_features(trips).select(
+            "service", "source_month", "pickup_time", "dropoff_time", "rate_code_id",
+            "distance", "fare", "minutes", "rate_code_s",
+        ),
+        "fare-features",
+    )
+    timed = featured.where(F.col("minutes").isNotNull())
     model = fare_pipeline(["rate_code"]).fit(usable_for_fares(timed))
     scored = model.transform(timed).withColumn("residual", F.col("fare") - F.col("prediction"))
     scale = scored.groupBy("rate_code_s").agg(
