@@ -95,10 +95,12 @@ def repeated_window_words(words: list[bytes], window: int = REPEAT_WINDOW) -> in
 
 def line_fails(line: str, words: list[str]) -> bool:
     """Whether the punctuation, navigation or boilerplate rule removes a line."""
-    if 3 * sum(map(line.count, "!?#*$%&=~^_+<>|")) > len(words):
+    # A run has two marks or more, so runs can only be too many where marks are.
+    if sum(map(line.count, "!?#*$%&=~^_+<>|")) > len(words):
         if 2 * len(MARK_RUN.findall(line)) > len(words):
             return True
-        if 5 * sum(w in MENU_SEPARATORS for w in words) > len(words) > 4:
+    if len(words) > 4 and not MENU_SEPARATORS.isdisjoint(words):
+        if 5 * sum(w in MENU_SEPARATORS for w in words) > len(words):
             return True
     if len(words) <= BOILERPLATE_WORDS:
         return BOILERPLATE.search(line) is not None

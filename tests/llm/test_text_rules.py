@@ -39,6 +39,15 @@ def test_bad_lines_go_and_bad_documents_are_rejected(spark):
     assert quality.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_menus_go_whatever_separates_them():
+    for mark in sorted(quality.MENU_SEPARATORS):
+        for entries in ("Home", "News", "Sport"), ("Home", "About us", "Contact us", "Our products"):
+            verdict = quality.judge(f"{PROSE}\n{f' {mark} '.join(entries)}")
+            assert verdict.clean_text == PROSE, (mark, entries)
+    prose = "Either and / or both of them may be sent by post."
+    assert quality.judge(prose).clean_text == prose
+
+
 def test_longest_site_rule_decides(spark):
     urls = {
         "https://A.Example.NET/en/1?x=/de/": ("a.example.net", "/en/1", "example.net/en/", "allow"),
