@@ -8,6 +8,9 @@ first rule that fits wins, so a full licence is found before a shorter one that
 its sentences. Unknown sentences between two known ones don't break a sequence if they
 are few, since copies carry names and notes inside.
 
+Notices often stand on lines of their own without an end mark, so a line, or a run of
+adjacent lines, is looked up like a sentence.
+
 Defined cases: null and empty texts name no licence and give no row; a licence named
 twice gives two rows; repeated rows are scanned alike; an empty table gives an empty
 result. Whole texts are read.
@@ -16,6 +19,7 @@ result. Whole texts are read.
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -79,8 +83,9 @@ RULES = (
 MAX_GAP = 3
 
 # A sentence ends at a mark followed by white space, or at an empty line. A wrapped
-# sentence runs over single line ends.
-SENTENCE_END = re.compile(r"[.!?:;](?=\s|$)|\n\s*\n")
+# sentence runs over single line ends, which cut it into pieces.
+SENTENCE_END = r"[.!?:;](?=\s|$)|\n\s*\n"
+PIECE_END = re.compile(rf"{SENTENCE_END}|\n")
 NOT_WORD = re.compile(r"[\W_]+")
 
 RESULT = "array<struct<license: string, start: long, length: long, sentences: int>>"
@@ -90,46 +95,81 @@ def normalise(sentence: str) -> str:
     return NOT_WORD.sub(" ", sentence.lower()).strip()
 
 
-def _known_sentences() -> dict[str, str]:
-    """Identifier by normalised sentence, each cut as texts are."""
-    return {normalise(text): name for name, text in SENTENCES.items()}
+KNOWN = {normalise(text): name for name, text in SENTENCES.items()}
+# Whole words that a known sentence begins with, up to all of it.
+BEGINNINGS = {" ".join(words[:n]) for words in map(str.split, KNOWN) for n in range(1, len(words) + 1)}
+
+
+class Piece(NamedTuple):
+    """A line, or a part of one that a sentence end cuts off."""
+
+    sentence: int
+    start: int
+    end: int
+    words: str
+    # Whether no known sentence goes on after it.
+    closed: bool
+
 
+class Known(NamedTuple):
+    """A known sentence, and the numbers of the text's sentences it begins and ends in."""
 
-KNOWN = _known_sentences()
-LONGEST = max(map(len, SENTENCES.values())) * 2
+    name: str
+    start: int
+    end: int
+    first: int
+    last: int
 
 
-def sentence_identifiers(text: str) -> list[tuple[int, str, int, int]]:
-    """Position among all sentences, identifier, start and end of each known sentence."""
-    found, start, position = [], 0, 0
-    ends = [m.end() for m in SENTENCE_END.finditer(text)]
-    for end in (*ends, len(text)):
-        piece = text[start:end]
-        if len(piece) <= LONGEST and (name := KNOWN.get(normalise(piece))):
-            found.append((position, name, start, end))
-        elif "\n" in piece:
-            # The line before may lack a mark, and then a notice starts on its own line.
-            last = piece.rindex("\n") + 1
-            if name := KNOWN.get(normalise(piece[last:])):
-                found.append((position, name, start + last, end))
-        start = end
-        position += 1
+def pieces(text: str) -> list[Piece]:
+    found, start, sentence = [], 0, 0
+    for mark in PIECE_END.finditer(text):
+        ends = mark[0] != "\n"
+        found.append(Piece(sentence, start, mark.end(), normalise(text[start : mark.start()]), ends))
+        start = mark.end()
+        sentence += ends
+    return [*found, Piece(sentence, start, len(text), normalise(text[start:]), True)]
+
+
+def known_sentences(text: str) -> list[Known]:
+    """Known sentences in text order, each a run of whole pieces, as long as possible."""
+    cut, found, at = pieces(text), [], 0
+    while at < len(cut):
+        words, longest, after = "", None, at + 1
+        for i in range(at, len(cut)):
+            words = f"{words} {cut[i].words}".strip()
+            if words not in BEGINNINGS:
+                break
+            if cut[i].words and words in KNOWN:
+                longest = Known(KNOWN[words], cut[at].start, cut[i].end, cut[at].sentence, cut[i].sentence)
+                after = i + 1
+            if cut[i].closed:
+                break
+        if longest:
+            found.append(longest)
+        at = after
     return found
 
 
 def find_licenses(text: str | None) -> list[dict]:
     """Licences named in a text, in order, with their span and number of known sentences."""
-    known = sentence_identifiers(text or "")
+    text = text or ""
+    known = known_sentences(text)
     licenses, at = [], 0
     while at < len(known):
         for license_id, names in RULES:
             run = known[at : at + len(names)]
-            close = all(b[0] - a[0] <= MAX_GAP + 1 for a, b in zip(run, run[1:]))
-            if close and tuple(name for _, name, _, _ in run) == names:
-                begin, end = run[0][2], run[-1][3]
-                begin += len(text[begin:end]) - len(text[begin:end].lstrip())
+            close = all(b.first - a.last <= MAX_GAP + 1 for a, b in zip(run, run[1:]))
+            if close and tuple(k.name for k in run) == names:
+                end = run[-1].end
+                span = text[run[0].start : end].lstrip()
                 licenses.append(
-                    {"license": license_id, "start": begin, "length": end - begin, "sentences": len(run)}
+                    {
+                        "license": license_id,
+                        "start": end - len(span),
+                        "length": len(span.rstrip()),
+                        "sentences": len(run),
+                    }
                 )
                 at += len(names)
                 break

@@ -75,6 +75,16 @@ def test_licences_are_found_in_order(spark):
     assert text[rows[0].start :].startswith("Licensed under the Apache")
 
 
+def test_notices_on_lines_of_their_own_are_found():
+    notice = "Licensed under CC BY 4.0"
+    wrapped = "This work is licensed under\n# the GNU General Public License,\n# version 3"
+    text = f"{notice}\nThe next line goes on\n{wrapped}\nand on\nAll rights reserved\nto its end."
+    found = license_scan.find_licenses(text)
+    assert [f["license"] for f in found] == ["CC-BY-4.0", "GPL-3.0-only", "LicenseRef-all-rights-reserved"]
+    spans = [text[f["start"] :][: f["length"]] for f in found]
+    assert spans == [notice, wrapped, "All rights reserved"]
+
+
 def test_formatted_turns_are_recovered(spark):
     # Made-up turns that hold the template's own control strings.
     parts = ["[INST]", "[/INST]", "</s>", "<<SYS>>", "[ROLE", "\\", " ", "\n", "ok", "]"]
