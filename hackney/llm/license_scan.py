@@ -9,7 +9,8 @@ its sentences. Unknown sentences between two known ones don't break a sequence i
 are few, since copies carry names and notes inside.
 
 Notices often stand on lines of their own without an end mark, so a line, or a run of
-adjacent lines, is looked up like a sentence.
+adjacent lines, is looked up like a sentence. Some known sentences hold a mark that ends
+others, as in "v. 2.0", so a run may also go on over such marks, but not over an empty line.
 
 Defined cases: null and empty texts name no licence and give no row; a licence named
 twice gives two rows; repeated rows are scanned alike; an empty table gives an empty
@@ -107,7 +108,7 @@ class Piece(NamedTuple):
     start: int
     end: int
     words: str
-    # Whether no known sentence goes on after it.
+    # Whether an empty line or the text's end follows, which no known sentence runs over.
     closed: bool
 
 
@@ -124,10 +125,10 @@ class Known(NamedTuple):
 def pieces(text: str) -> list[Piece]:
     found, start, sentence = [], 0, 0
     for mark in PIECE_END.finditer(text):
-        ends = mark[0] != "\n"
-        found.append(Piece(sentence, start, mark.end(), normalise(text[start : mark.start()]), ends))
+        empty_line = len(mark[0]) > 1
+        found.append(Piece(sentence, start, mark.end(), normalise(text[start : mark.start()]), empty_line))
         start = mark.end()
-        sentence += ends
+        sentence += mark[0] != "\n"
     return [*found, Piece(sentence, start, len(text), normalise(text[start:]), True)]
 
 

@@ -75,6 +75,16 @@ def test_licences_are_found_in_order(spark):
     assert text[rows[0].start :].startswith("Licensed under the Apache")
 
 
+def test_every_licence_rule_finds_its_sentences():
+    for license_id, names in license_scan.RULES:
+        notice = ". ".join(license_scan.SENTENCES[name] for name in names) + "."
+        for text in notice, notice.replace(" ", "\n * "), f"A title\n{notice} More follows.":
+            found = license_scan.find_licenses(text)
+            assert [(f["license"], f["sentences"]) for f in found] == [(license_id, len(names))]
+            assert text[found[0]["start"] :][: found[0]["length"]] in (notice, text)
+    assert license_scan.find_licenses("This program is free software. It runs.") == []
+
+
 def test_notices_on_lines_of_their_own_are_found():
     notice = "Licensed under CC BY 4.0"
     wrapped = "This work is licensed under\n# the GNU General Public License,\n# version 3"
