@@ -7,13 +7,12 @@ shuffled order, give every row a place in one random order of the whole corpus,
 is cut into shards of nearly equal row counts: they differ by one at most.
 
 The number of buckets follows from the corpus size, so buckets stay small at any
-scale and copies of a text, having ids of their own, spread over all of them. A row's
-bucket depends on the seed alone; its place within the bucket is drawn anew by each
-run and is fixed once written.
+scale. Rows are hashed with their number in the table, so those that repeat, however
+many, spread over all buckets. A row's bucket depends on the seed and its number; its
+place within the bucket is drawn anew by each run and is fixed once written.
 
-Defined cases: null ids and texts are scattered like others; rows that repeat in id
-and text share a bucket; an empty table gives an empty result. New columns whose names
-are taken get an underscore.
+Defined cases: null ids and texts are scattered like others, and so are repeated rows;
+an empty table gives an empty result. New columns whose names are taken get an underscore.
 """
 
 from __future__ import annotations
@@ -40,11 +39,16 @@ def shuffle_to_buckets(
     """Write the rows, shuffled within random buckets, and read them back.
 
     The result has ``bucket``, the ``place`` in it from 0, and the input row as ``doc``.
+    ``docs`` has to give its rows in the same order whenever a part of it is read again, as
+    stored tables do, since their numbers follow from it.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col) + F.lit(64))).collect()[0][0] or 0
+    widths = (F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in docs.columns)
+    size = docs.agg(F.sum(sum(widths, F.lit(64).cast("long")))).collect()[0][0] or 0
     buckets = size // bucket_bytes + 1
     scattered = docs.select(
-        F.pmod(F.xxhash64(F.lit(seed), id_col, text_col), F.lit(buckets)).alias("bucket"),
+        F.pmod(
+            F.xxhash64(F.lit(seed), id_col, text_col, F.monotonically_increasing_id()), F.lit(buckets)
+        ).alias("bucket"),
         F.struct(*docs.columns).alias("doc"),
     )
     scattered.repartition(buckets, "bucket").groupBy("bucket").agg(
@@ -84,7 +88,7 @@ def assign_shards(
         )
     )
     # The first shards, as many as the division leaves over, have one row more.
-    order = placed.join(counts, "bucket").withColumn("at", F.col("before") + F.col("place"))
+    order = placed.join(F.broadcast(counts), "bucket").withColumn("at", F.col("before") + F.col("place"))
     order = order.withColumn(
         "shard",
         F.expr(

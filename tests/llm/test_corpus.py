@@ -106,3 +106,11 @@ def test_shards_hold_each_row_once_in_gapless_slots(spark, scratch_dir):
     assert sorted(map(len, slots.values())) == [125, 126, 126, 126]
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sharding.assign_shards(docs.limit(0), f"{scratch_dir}/none").count() == 0
+
+
+def test_repeated_rows_and_wide_columns_spread_over_buckets(spark, scratch_dir):
+    docs = spark.createDataFrame([(None, None, "x" * 200)] * 2000, f"{DOCS}, note string")
+    placed = sharding.shuffle_to_buckets(docs, f"{scratch_dir}/shuffled", bucket_bytes=40_000)
+    sizes = [r["count"] for r in placed.groupBy("bucket").count().collect()]
+    assert sum(sizes) == 2000
+    assert max(sizes) * 200 < 2 * 40_000
