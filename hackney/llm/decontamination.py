@@ -4,9 +4,10 @@ An item is looked for with windows of its own size:
 
 1. Documents are reduced to word hashes. A filter of fixed size, built from the items'
    shingles, passes the few places where a document shares a shingle with an item.
-   A window as similar as required must share most of them, so none is lost here.
-2. Around these places, item-sized windows get a SimHash of their words.
-3. Windows and items of one size are joined by a multi-index: the fingerprints are cut
+2. An exact join on these shingles finds the items of which a document holds enough.
+   Where they would lie, item-sized windows get a SimHash of their words.
+3. Windows and items of one size are compared through a multi-index, which leaves out
+   pairs that differ in too many bits: the fingerprints are cut
    into one block more than bits may differ, so any two within the radius agree in a
    whole block.
 4. The pairs found are verified by the exact weighted Jaccard similarity of their
