@@ -18,9 +18,9 @@ hide a copy. Everything runs as built-in functions of Spark.
 
 Defined cases: null texts have no words; items of fewer words than a shingle can't be
 told from ordinary prose and are never found; items with one text are all reported;
-a document that repeats an item gives one row, for its best window; a leaking document
-without an id is reported but stays in ``drop_leaking``; repeated rows are reported
-each; empty tables give an empty result. Extra columns are ignored.
+a document that repeats an item gives one row, for its best window; repeated rows are
+reported each, and ``drop_leaking`` removes leaking rows whatever their id; empty tables
+give an empty result. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.llm.tables import read_table
+from hackney.llm.tables import keyed_rows, read_table
 from hackney.session import staged_table
 
 SHINGLE_WORDS = 5
@@ -249,8 +249,9 @@ def find_leaks(
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    leaks = find_leaks(docs, benchmark, id_col, text_col).select(id_col).distinct()
-    return docs.join(leaks, id_col, "left_anti").select(*docs.columns)
+    rows, key = keyed_rows(docs)
+    leaks = find_leaks(rows, benchmark, key, text_col).select(key).distinct()
+    return rows.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,8 @@ Only different fingerprints are joined: exact copies, however many, are one.
 
 Defined cases: texts without a word, null ones included, have fingerprint zero and are
 linked like others; a null id joins its text's component but never names it; rows that
-repeat an id are one document, which stays or goes whole; an empty table gives an empty
-result. Extra columns pass through ``drop_near_duplicates`` unchanged.
+repeat an id are documents of their own, so one row of each component stays, without an
+id only if none has one; an empty table gives an empty result. Extra columns pass through ``drop_near_duplicates`` unchanged.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.llm.components import connected_components
-from hackney.llm.tables import read_table
+from hackney.llm.tables import free_name, keyed_rows, read_table
 from hackney.session import staged_table
 
 SHINGLE_WORDS = 3
@@ -169,10 +169,16 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """``docs`` with one document of each component, the one with the least id."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    copies = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias(id_col))
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each component, the first with the least id."""
+    rows, key = keyed_rows(docs)
+    order = free_name(rows, "order")
+    # Nulls sort first, so rows with an id are put before them.
+    ordered = rows.withColumn(
+        order, F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(key).alias("key"))
+    )
+    groups = near_duplicate_groups(ordered, order, text_col, shingle_words, max_distance)
+    copies = groups.where(F.col("id.key") != F.col("component.key")).select(F.col("id.key").alias(key))
+    return rows.join(copies, key, "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,18 @@ def test_components_match_a_plain_search(spark):
     assert simhash_dedup.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_copies_go_by_row_whatever_their_ids(spark):
+    rng = random.Random(12)
+    a, b, c, d = (" ".join(prose(rng, 60)) for _ in range(4))
+    rows = [(5, a), (7, a), (5, b), (2, b), (None, c), (None, c), (None, d), (9, d), (9, d)]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = Counter(map(tuple, simhash_dedup.drop_near_duplicates(docs).collect()))
+    assert kept == Counter([(5, a), (2, b), (None, c), (9, d)])
+    benchmark = spark.createDataFrame([(1, b), (2, c)], "item_id long, text string")
+    clean = Counter(map(tuple, decontamination.drop_leaking(docs, benchmark).collect()))
+    assert clean == Counter(r for r in rows if r[1] in (a, d))
+
+
 def test_copied_items_are_found_and_clean_documents_left(spark):
     rng = random.Random(6)
     items = [prose(rng, n) for n in (20, 40, 60, 60, 3)]
