@@ -1,14 +1,15 @@
 """Load jobs: clean raw monthly trips and zones into their tables.
 
 A month's result depends on that month's files alone, so every load cleans, writes and
-records one month at a time. A load that stops loses one month at most, and the
-warehouse's load log tells a later run where to go on.
+records months by themselves, a few side by side. A load that stops loses only the months
+under way, and the warehouse's load log tells a later run where to go on.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import reduce
 from operator import or_
 
@@ -59,6 +60,9 @@ from hackney.specs import (
 
 log = logging.getLogger(__name__)
 
+# A month's last tasks and its commit leave executors idle, which others then use.
+MONTHS_AT_ONCE = 6
+
 
 def _report(stats: DataFrame) -> DataFrame:
     for row in stats.collect():
@@ -87,18 +91,25 @@ def month_rows(raw: DataFrame, spec: ServiceSpec, *months: str) -> DataFrame:
 
 
 def load_months(
-    warehouse: Warehouse, raw: DataFrame, spec: ServiceSpec, months: Iterable[str], year: int
+    warehouse: Warehouse, months: list[tuple[ServiceSpec, DataFrame, str]], year: int
 ) -> None:
-    """Load months one after another, replacing what a stopped run left of them."""
-    for month in months:
-        fresh = clean_trips(month_rows(raw, spec, month), spec, year)
-        warehouse.replace_partitions(spec.table, fresh)
-        record_month(warehouse, spec, month)
+    """Load months, given with their service and its raw rows, and record each when it is done.
 
+    What a stopped run left of a month is replaced.
+    """
+
+    def load(spec: ServiceSpec, raw: DataFrame, month: str) -> tuple[str, str, int]:
+        fresh = clean_trips(month_rows(raw, spec, month), spec, year)
+        return spec.table, month, warehouse.replace_partitions(spec.table, fresh)
 
-def record_month(warehouse: Warehouse, spec: ServiceSpec, month: str) -> None:
-    rows = warehouse.read(spec.table).where(F.col(SOURCE_MONTH) == month)
-    warehouse.record_months(spec.table, month_counts(rows))
+    with warehouse.replacing_partitions(), ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        loads = [pool.submit(load, *each) for each in months]
+        try:
+            for done in as_completed(loads):
+                warehouse.record_month(*done.result())
+        except BaseException:
+            pool.shutdown(cancel_futures=True)
+            raise
 
 
 def load_trips(
@@ -115,7 +126,7 @@ def load_trips(
     """
     found = require_months(raw, spec, month_starts(year) if months is None else months)
     warehouse.create_table(spec.table, spec.table_schema(), SOURCE_MONTH)
-    load_months(warehouse, raw, spec, found if months is None else months, year)
+    load_months(warehouse, [(spec, raw, m) for m in (found if months is None else months)], year)
     return _report(warehouse.stats(spec.table))
 
 
@@ -176,11 +187,16 @@ def load_year(
     existing = [t for t in tables if warehouse.exists(t)]
     if existing:
         raise ValueError(f"tables already exist: {existing}")
-    for service, raw in raw_by_service.items():
-        require_months(raw, SERVICES[service], month_starts(year))
+    months = [
+        (SERVICES[service], raw, month)
+        for service, raw in raw_by_service.items()
+        for month in require_months(raw, SERVICES[service], month_starts(year))
+    ]
     stats = [load_zones(warehouse, raw_zone_rows)]
-    for service, raw in raw_by_service.items():
-        stats.append(load_trips(warehouse, raw, SERVICES[service], year))
+    for spec in map(SERVICES.get, raw_by_service):
+        warehouse.create_table(spec.table, spec.table_schema(), SOURCE_MONTH)
+    load_months(warehouse, months, year)
+    stats += [_report(warehouse.stats(SERVICES[service].table)) for service in raw_by_service]
     return reduce(DataFrame.unionByName, stats)
 
 
@@ -204,28 +220,35 @@ def reload_month(
     """
     fresh = clean_trips(month_rows(raw, spec, month), spec, year)
     warehouse.replace_month(spec.table, fresh, month)
-    record_month(warehouse, spec, month)
 
 
 def resume_load(
     warehouse: Warehouse,
     raw_by_service: dict[str, DataFrame],
     year: int = DEFAULT_YEAR,
+    months: Iterable[str] | None = None,
 ) -> DataFrame:
     """Load, or finish loading, a year of trips; each month ends up loaded once.
 
-    Months the load log records as committed are left alone. Running it again after any
-    stop gives the same tables.
+    Months that the load log records as committed are left alone; those whose replacement
+    was stopped are replaced. Running it again after any stop gives the same tables. Without
+    raw files for each of ``months``, by default the whole year, nothing is loaded.
     """
+    needed = month_starts(year) if months is None else list(months)
+    found = {
+        service: require_months(raw, SERVICES[service], needed)
+        for service, raw in raw_by_service.items()
+    }
+    pending = []
     for service, raw in raw_by_service.items():
         spec = SERVICES[service]
         if not warehouse.exists(spec.table):
             warehouse.create_table(spec.table, spec.table_schema(), SOURCE_MONTH)
         # One row per month.
-        committed = warehouse.committed_months(spec.table).select("source_month").distinct()
-        done = {row.source_month for row in committed.collect()}
-        pending = [month for month in require_months(raw, spec, ()) if month not in done]
-        load_months(warehouse, raw, spec, pending, year)
+        done = {row.source_month for row in warehouse.committed_months(spec.table).collect()}
+        wanted = found[service] if months is None else needed
+        pending += [(spec, raw, month) for month in wanted if month not in done]
+    load_months(warehouse, pending, year)
     return stored_month_counts(warehouse, list(raw_by_service))
 
 

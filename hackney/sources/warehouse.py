@@ -3,17 +3,18 @@
 Trip tables are partitioned by ``source_month`` so that one month can be
 replaced without touching the others. Creating a table that exists is an
 error, as is loading a frame whose columns differ from the table's. A small
-load log records the months committed to each table, so that a load that
-stopped part way can be resumed.
+load log records when a month is opened for replacement and when it is
+committed, so that a load or replacement that stopped part way can be resumed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +26,9 @@ LOAD_LOG_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
         T.StructField("source_month", T.StringType(), False),
-        T.StructField("rows", T.LongType(), False),
+        # Null when the month was opened, its rows once it is committed.
+        T.StructField("rows", T.LongType(), True),
+        T.StructField("entered_ns", T.LongType(), False),
     ]
 )
 
@@ -134,27 +137,53 @@ class Warehouse:
         """Append rows; a partitioned table receives them by partition value."""
         self._conformed(table, df).write.insertInto(self.name(table))
 
-    def replace_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the partitions that ``df`` has rows for.
+    def replacing_partitions(self):
+        """A context in which writes replace only the partitions they have rows for.
+
+        It has to surround threads that replace partitions side by side, since the
+        setting belongs to the session they share.
+        """
+        return _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+    def replace_partitions(self, table: str, df: DataFrame) -> int:
+        """Replace exactly the partitions that ``df`` has rows for; return their rows.
 
         Dynamic partition overwrite writes the new files to a staging folder
         and swaps each partition in at commit; other partitions stay as they
         are.
         """
-        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            self._conformed(table, df).write.insertInto(self.name(table), overwrite=True)
+        written = Observation()
+        rows = self._conformed(table, df).observe(written, F.count(F.lit(1)).alias("rows"))
+        with self.replacing_partitions():
+            rows.write.insertInto(self.name(table), overwrite=True)
+        return written.get["rows"]
+
+    def replace_rows(self, table: str, df: DataFrame) -> None:
+        """Replace all rows of a table without partitions.
+
+        They are written aside first. If that fails, the table stays as it was.
+        """
+        fresh = staged_table(self._conformed(table, df), "reload")
+        fresh.write.insertInto(self.name(table), overwrite=True)
 
     def replace_month(self, table: str, df: DataFrame, month: str) -> None:
         """Replace one month's partition, even when the new load has no rows.
 
         The new rows are written aside first. If that fails, the old month is
-        still in place, unchanged.
+        still in place, unchanged. Before it is touched, the log says that it is
+        open, so a stop in between leaves it to the next ``resume_load``.
         """
         fresh = self._conformed(table, df).where(F.col(SOURCE_MONTH) == month)
         fresh = staged_table(fresh, "reload")
-        if not fresh.isEmpty():
-            self.replace_partitions(table, fresh)
-            return
+        self._enter(table, month, None)
+        if fresh.isEmpty():
+            self._empty_month(table, fresh, month)
+            self.record_month(table, month, 0)
+        else:
+            self.record_month(table, month, self.replace_partitions(table, fresh))
+
+    def _empty_month(self, table: str, fresh: DataFrame, month: str) -> None:
+        """Write ``fresh``, which has no rows, over one month; dynamic overwrite would skip it."""
         view = f"reload_{uuid.uuid4().hex[:12]}"
         fresh.drop(SOURCE_MONTH).createOrReplaceTempView(view)
         try:
@@ -174,24 +203,26 @@ class Warehouse:
             F.lit(len(t.columns)).cast("int").alias("column_count"),
         )
 
-    # Load log: months committed per table.
+    # Load log: months opened and committed per table.
 
     def _log_path(self) -> str:
         return f"{self.location}/_{LOAD_LOG}"
 
     def committed_months(self, table: str) -> DataFrame:
+        """The months whose last entry says that they are complete, with their rows."""
         try:
             log = self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self._log_path())
         except Exception as err:  # no log written yet
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
             log = self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
-        return log.where(F.col("table_name") == table)
+        last = log.where(F.col("table_name") == table).groupBy("table_name", "source_month")
+        return last.agg(F.max_by("rows", "entered_ns").alias("rows")).where("rows IS NOT NULL")
 
-    def record_months(self, table: str, counts: DataFrame) -> None:
-        """Append (month, rows) records once the months are committed."""
-        counts.select(
-            F.lit(table).alias("table_name"),
-            F.col(SOURCE_MONTH).alias("source_month"),
-            F.col("rows").cast("bigint").alias("rows"),
-        ).write.mode("append").parquet(self._log_path())
+    def _enter(self, table: str, month: str, rows: int | None) -> None:
+        entry = self.spark.createDataFrame([(table, month, rows, time.time_ns())], LOAD_LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._log_path())
+
+    def record_month(self, table: str, month: str, rows: int) -> None:
+        """Note that a month is committed. One thread at a time may write to the log."""
+        self._enter(table, month, rows)

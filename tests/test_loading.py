@@ -63,8 +63,7 @@ def test_resume_after_partial_load(spark, sf0001, scratch_dir):
     raw = raw_trips(spark, sf0001, "green")
     expected = sorted(map(tuple, L.month_counts(L.clean_trips(raw, GREEN)).collect()))
     # A first run that committed two months and left half of a third behind.
-    first = raw.where(F.col("source_file").rlike("2019-0[12]"))
-    L.resume_load(wh, {"green": first})
+    L.resume_load(wh, {"green": raw}, months=["2019-01", "2019-02"])
     half = L.clean_trips(raw.where(F.col("source_file").contains("2019-03")), GREEN).limit(100)
     wh.append("green_tripdata", half)
     counts = L.resume_load(wh, {"green": raw})
@@ -90,10 +89,39 @@ def test_failed_reload_keeps_the_month(spark, sf0001, scratch_dir):
     assert wh.read("green_tripdata").where("source_month = '2019-03'").isEmpty()
 
 
+def test_a_replacement_stopped_halfway_is_repaired(spark, sf0001, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, scratch_dir)
+    raw = raw_trips(spark, sf0001, "green")
+    L.load_trips(wh, raw, GREEN)
+    expected = sorted(map(tuple, L.month_counts(wh.read("green_tripdata")).collect()))
+
+    def stop_after_removal(self, table, df):
+        # Made up for the test: the process ends when the old month is gone and the new one not yet there.
+        self._empty_month(table, df.limit(0), "2019-03")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "replace_partitions", stop_after_removal)
+        with pytest.raises(KeyboardInterrupt):
+            L.reload_month(wh, raw, GREEN, "2019-03")
+    assert wh.read("green_tripdata").where("source_month = '2019-03'").isEmpty()
+    counts = L.resume_load(Warehouse(spark, scratch_dir), {"green": raw})
+    assert sorted((r.source_month, r.rows) for r in counts.collect()) == expected
+
+
+def test_resumed_load_refuses_a_missing_month(spark, sf0001, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    raw = raw_trips(spark, sf0001, "green")
+    L.resume_load(wh, {"green": raw}, months=["2019-01"])
+    with pytest.raises(ValueError, match="green 2019-05"):
+        L.resume_load(wh, {"green": raw.where(~F.col("source_file").contains("2019-05"))})
+    assert [r.source_month for r in wh.committed_months("green_tripdata").collect()] == ["2019-01"]
+
+
 def test_another_session_resumes_the_load(spark, sf0001, scratch_dir):
     raw = raw_trips(spark, sf0001, "green")
     first = Warehouse(spark, scratch_dir)
-    L.resume_load(first, {"green": raw.where(F.col("source_file").rlike("2019-0[1-4]"))})
+    L.resume_load(first, {"green": raw}, months=["2019-01", "2019-02", "2019-03", "2019-04"])
     # Another process has an empty catalog; another database name stands for it here.
     second = Warehouse(spark, scratch_dir, database="seen_from_elsewhere")
     assert second.read("green_tripdata").count() == first.read("green_tripdata").count() > 0
