@@ -122,8 +122,11 @@ def fold_merges(word: Column, ranks: tuple[Column, int]) -> Column:
 
 def frequent_words(
     docs: DataFrame, text_col: str, ranks: tuple[Column, int], most: int
-) -> tuple[Column, int]:
-    """The ids of the words found most often, at most ``most`` of them."""
+) -> tuple[str, int]:
+    """The ids of the words found most often, at most ``most`` of them.
+
+    They are in a session variable, an array of maps of the given size.
+    """
     size = most // 2 + 1
     # Written by map and read again, so that no plan with a shuffle holds the literals:
     # Spark's driver keeps the text of every plan, once for each change at run time.
@@ -156,7 +159,7 @@ def frequent_words(
     name = f"frequent_words_{uuid.uuid4().hex}"
     spark.sql(f"DECLARE VARIABLE {name} array<map<string, array<int>>>")
     spark.sql(f"SET VARIABLE {name} = (SELECT buckets FROM {{buckets}})", buckets=buckets)
-    return F.col(name), size
+    return name, size
 
 
 def encode(
@@ -168,12 +171,16 @@ def encode(
 ) -> DataFrame:
     """``docs`` with the token ids of each text in the new column ``ids_col``."""
     literal = rank_map(ranks)
-    known = frequent_words(docs, text_col, literal, frequent)
+    variable, size = frequent_words(docs, text_col, literal, frequent)
+    known = F.col(variable), size
 
     def word_ids(word: Column) -> Column:
         return F.coalesce(look_up(known, word), fold_merges(to_bytes_text(word), literal))
 
-    return docs.withColumn(ids_col, F.flatten(F.transform(split_words(text_col), word_ids)))
+    encoded = docs.withColumn(ids_col, F.flatten(F.transform(split_words(text_col), word_ids)))
+    # The plan has its own hold on the value; the session would keep it for good.
+    docs.sparkSession.sql(f"DROP TEMPORARY VARIABLE {variable}")
+    return encoded
 
 
 def concatenated(ids: str, pieces: list[bytes]) -> Column:

@@ -7,11 +7,11 @@ Every turn becomes one piece of text in an instruction template:
     assistant   the text between a space and " </s>"
     others      [ROLE "name"] text [/ROLE], without a name for a null role
 
-A piece is parsed again and compared with its turn. If they differ, because the text
-holds a control string of the template, the text is escaped and the piece written
-anew: a backslash goes behind the first character of each control string, and the
-parser takes one away. ``[/INST]`` is written ``[\\/INST]``, and a text that already
-says so gets a second backslash, so nothing is lost.
+Every control string of the template inside a text is escaped, also where the parser
+wouldn't be misled, since a tokenizer would read it as a control token: a backslash goes
+behind its first character, and the parser takes one away. ``[/INST]`` is written
+``[\\/INST]``, and a text that already says so gets a second backslash, so nothing is lost.
+Each piece is parsed again and compared with its turn before it is given out.
 
 The assistant's pieces carry the span that a training loss covers. Turns stream
 through sorted, one at a time, so a conversation may be longer than memory.
@@ -97,12 +97,12 @@ def format_turn(role: str | None, text: str | None) -> tuple[str, int | None, in
     """A turn's piece, and the start and length of its loss span if it has one."""
     turn = Turn(role, text or "")
     before, after = template(role)
-    for content in (turn.text, escape(turn.text)):
-        piece = before + content + after
-        if _recovers(piece, turn):
-            span = (len(before), len(content)) if role == "assistant" else (None, None)
-            return piece, *span
-    raise ValueError(f"a turn of role {role!r} can't be recovered from its piece")
+    content = escape(turn.text)
+    piece = before + content + after
+    if not _recovers(piece, turn):
+        raise ValueError(f"a turn of role {role!r} can't be recovered from its piece")
+    span = (len(before), len(content)) if role == "assistant" else (None, None)
+    return piece, *span
 
 
 def _text_or_none(value: object) -> str | None:

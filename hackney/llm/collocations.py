@@ -47,7 +47,7 @@ END = b"\xff"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TO_WORDS = bytes.maketrans(PIECE_ENDS + b"\t", END * len(PIECE_ENDS) + b" ")
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 BITS_A_PHRASE = 32
 MOST_BITS = 1 << 27
 
