@@ -323,14 +323,11 @@ def airport_trips_by_month(
         .agg(F.count("*").alias("trips"), sum_cents("total_amount").alias("total_amount"))
     )
 
-def unusual_demand_days(
-    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
-) -> DataFrame:
-    """Pickups per borough and day of the year beside the weekday's median, ranked.
+def borough_days(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Pickups per borough and day of the year, days without any included.
 
-    The day furthest from its weekday's median ranks first in its borough. Trips are
-    counted per location before they meet the zones, and a borough's days, at most one
-    row for each day of the year, are then filled up with zeros.
+    Trips are counted per location before they meet the zones, and a borough's days, at
+    most one row for each day of the year, are then filled up with zeros.
     """
     first, after = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
     pickups = all_trips(spark, folder, ALL_SERVICES, year).where(
@@ -346,7 +343,7 @@ def unusual_demand_days(
         .agg(F.sum("trips").alias("trips"))
     )
     every_day = F.sequence(F.lit(first), F.lit(after - dt.timedelta(days=1)))
-    days = (
+    return (
         per_day.groupBy("borough")
         .agg(F.map_from_entries(F.collect_list(F.struct("date", "trips"))).alias("counted"))
         .select("borough", "counted", F.explode(every_day).alias("date"))
@@ -356,6 +353,16 @@ def unusual_demand_days(
             F.coalesce(F.try_element_at("counted", F.col("date")), F.lit(0)).alias("trips"),
         )
     )
+
+
+def unusual_demand_days(
+    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Pickups per borough and day of the year beside the weekday's median, ranked.
+
+    The day furthest from its weekday's median ranks first in its borough.
+    """
+    days = borough_days(spark, folder, year)
     same_weekday = Window.partitionBy("borough", F.dayofweek("date"))
     usual = days.withColumn("usual_trips", F.median("trips").over(same_weekday))
     furthest_first = Window.partitionBy("borough").orderBy(
