@@ -100,7 +100,7 @@ def clean_stream(raw: DataFrame, spec: ServiceSpec, year: int = DEFAULT_YEAR) ->
     return conform_to_table(parse_times(kept, spec), spec, year)
 
 
-def _start(df: DataFrame, checkpoint: str, sink, mode: str = "append", once: bool = True):
+def start_query(df: DataFrame, checkpoint: str, sink, mode: str = "append", once: bool = True):
     """Start a query: with ``once`` it processes the files present and stops;
     otherwise it keeps running, one micro-batch per trigger, until stopped."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -120,7 +120,7 @@ def ingest_fhv(
     use_rocksdb_state(spark)
     spec = SERVICES["fhv"]
     cleaned = clean_stream(trip_file_stream(spark, landing, spec, files_per_batch), spec)
-    return _start(
+    return start_query(
         cleaned,
         checkpoint,
         lambda w: w.format("parquet").partitionBy(SOURCE_MONTH).option("path", table_path).start(),
@@ -142,7 +142,7 @@ def dedup_yellow(
     raw = trip_file_stream(spark, landing, spec, files_per_batch)
     keyed = raw.withColumn(SOURCE_MONTH, file_month()).drop(SOURCE_FILE)
     deduped = keyed.dropDuplicates(keyed.columns)
-    return _start(
+    return start_query(
         deduped,
         checkpoint,
         lambda w: w.format("parquet").partitionBy(SOURCE_MONTH).option("path", table_path).start(),
@@ -198,7 +198,7 @@ def recompute_months_on_arrival(
         )
 
     stream = trip_file_stream(spark, landing, spec, files_per_batch)
-    return _start(stream, checkpoint, lambda w: w.foreachBatch(process).start(), once=once)
+    return start_query(stream, checkpoint, lambda w: w.foreachBatch(process).start(), once=once)
 
 
 def month_results(spark: SparkSession, work: str) -> DataFrame:
@@ -298,7 +298,7 @@ def hourly_counts_with_watermark(
         .agg(F.count("*").alias("trips"))
         .select(instant_wall_clock(F.col("window.start")).alias("hour_start"), "trips")
     )
-    return _start(
+    return start_query(
         counts,
         checkpoint,
         lambda w: w.format("parquet").option("path", table_path).start(),
