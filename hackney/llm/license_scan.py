@@ -43,7 +43,11 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-endorse": "Neither the name of [name] nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "lgpl-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-free": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-free-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
@@ -67,11 +71,18 @@ RULES = (
     ("Apache-2.0", ("apache-notice-2", "apache-comply")),
     ("Apache-2.0", ("apache-notice-2",)),
     ("Apache-2.0", ("apache-notice",)),
+    ("Apache-2.0", ("apache-title",)),
+    # Usual copies reserve all rights on the line before the grant.
+    ("BSD-3-Clause", ("reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
+    ("BSD-2-Clause", ("reserved", "bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("GPL-3.0-or-later", ("gpl-free",)),
     ("GPL-2.0-or-later", ("gpl-free-2",)),
+    ("LGPL-2.1-or-later", ("lgpl-free",)),
+    ("LGPL-3.0-or-later", ("lgpl3-free",)),
+    ("Unlicense", ("unlicense",)),
     ("MPL-2.0", ("mpl-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
@@ -80,6 +91,15 @@ RULES = (
     ("LicenseRef-all-rights-reserved", ("reserved",)),
 )
 
+# Source files often name their licence by its identifier alone.
+IDENTIFIED = {f"id-{name}": name for name, _ in RULES if not name.startswith("LicenseRef")}
+SENTENCES |= {key: f"SPDX-License-Identifier: {name}" for key, name in IDENTIFIED.items()}
+RULES += tuple((name, (key,)) for key, name in IDENTIFIED.items())
+
+# A known sentence may hold the name of an organisation, up to so many words.
+NAME = "[name]"
+MAX_NAME_WORDS = 12
+
 # Unknown sentences that may stand between two sentences of a rule.
 MAX_GAP = 3
 
@@ -99,6 +119,22 @@ def normalise(sentence: str) -> str:
 KNOWN = {normalise(text): name for name, text in SENTENCES.items()}
 # Whole words that a known sentence begins with, up to all of it.
 BEGINNINGS = {" ".join(words[:n]) for words in map(str.split, KNOWN) for n in range(1, len(words) + 1)}
+# What stands before a name, and the words right after it.
+AROUND_NAMES = [
+    (normalise(before), " ".join(normalise(after).split()[:4]))
+    for before, named, after in (text.partition(NAME) for text in SENTENCES.values())
+    if named
+]
+
+
+def without_name(words: str) -> str:
+    """``words`` with a name in its known place replaced, or cut off while its end isn't seen."""
+    for before, after in AROUND_NAMES:
+        if words.startswith(f"{before} "):
+            name, ended, rest = words[len(before) :].partition(f" {after}")
+            if len(name.split()) <= MAX_NAME_WORDS:
+                return f"{before} {normalise(NAME)}{ended}{rest}" if ended else before
+    return words
 
 
 class Piece(NamedTuple):
@@ -139,10 +175,11 @@ def known_sentences(text: str) -> list[Known]:
         words, longest, after = "", None, at + 1
         for i in range(at, len(cut)):
             words = f"{words} {cut[i].words}".strip()
-            if words not in BEGINNINGS:
+            shown = without_name(words)
+            if shown not in BEGINNINGS:
                 break
-            if cut[i].words and words in KNOWN:
-                longest = Known(KNOWN[words], cut[at].start, cut[i].end, cut[at].sentence, cut[i].sentence)
+            if cut[i].words and shown in KNOWN:
+                longest = Known(KNOWN[shown], cut[at].start, cut[i].end, cut[at].sentence, cut[i].sentence)
                 after = i + 1
             if cut[i].closed:
                 break
