@@ -133,3 +133,22 @@ def test_a_dense_area_is_one_cluster(spark):
     assert {i: r.cluster_id for i, r in found.items()} == {i: 10 if i in busy else None for i in found}
     even = zones.withColumn("pickups", zones.pickups * 0)
     assert {r.score for r in areas.busy_clusters(even).collect()} == {None}
+
+
+def test_a_lasting_shift_starts_a_period(spark):
+    rng = random.Random(24)
+    first = dt.date(2019, 1, 1)
+    # Made-up demand with a weekly rhythm that rises by 40 trips a day on 11 April.
+    trips = [100 + 15 * (i % 7) + rng.randrange(5) + 40 * (i >= 100) for i in range(365)]
+    rows = [(None, first + dt.timedelta(days=i), n) for i, n in enumerate(trips)]
+    days = spark.createDataFrame(rows, "borough string, date date, trips long")
+    schema = "borough string, from_date date, to_date date, mean_trips double, shift double"
+    before, after = sorted(
+        days.groupBy("borough").applyInPandas(areas._borough_periods, schema).collect(), key=lambda r: r.from_date
+    )
+    assert (before.from_date, before.to_date, before.shift) == (first, dt.date(2019, 4, 10), None)
+    assert (after.from_date, after.to_date) == (dt.date(2019, 4, 11), dt.date(2019, 12, 31))
+    assert before.mean_trips == pytest.approx(np.mean(trips[:100]))
+    usual = [np.mean(trips[i % 7 :: 7]) for i in range(365)]
+    deviation = np.array(trips) - usual
+    assert after.shift == pytest.approx(deviation[100:].mean() - deviation[:100].mean())
