@@ -11,8 +11,8 @@ Bytes are held as text with one Latin-1 character each, since literals and maps
 are the cheaper ones. Documents are never shuffled, only counts of words.
 
 Defined cases: a null text counts as empty and has no ids; repeated rows are encoded
-alike; an empty table gives an empty result. Whole texts are encoded; the time for one
-word grows with the square of its length.
+alike; an empty table gives an empty result. Whole texts are encoded. Very long words are
+merged piece by piece, so their time grows with their length.
 """
 
 from __future__ import annotations
@@ -44,6 +44,9 @@ FREQUENT_WORDS = 250_000
 FREQUENT_BYTES = 32
 FREQUENT_FILES = 32
 
+# Words of more than two pieces are merged piece by piece.
+PIECE_BYTES = 64
+
 NO_RANK = 2**31 - 1
 
 
@@ -83,8 +86,8 @@ def split_words(text_col: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(PATTERN), 0)
 
 
-def fold_merges(word: Column, ranks: tuple[Column, int]) -> Column:
-    """The ids of one word, given as a text of bytes."""
+def merged_symbols(word: Column, ranks: tuple[Column, int]) -> Column:
+    """The symbols that one word, given as a text of bytes, ends as."""
 
     def pair_rank(parts: Column):
         def ranked(at: Column) -> Column:
@@ -116,10 +119,68 @@ def fold_merges(word: Column, ranks: tuple[Column, int]) -> Column:
         F.sequence(F.lit(1), F.length(word)),
         state(F.split(word, ""), True),
         step,
-        lambda now: F.transform(now["parts"], lambda part: look_up(ranks, part)),
+        lambda now: now["parts"],
     )
 
 
+def merged_in_pieces(word: Column, ranks: tuple[Column, int]) -> Column:
+    """As ``merged_symbols``, in time that grows with the word's length, not its square.
+
+    Symbols are the right ones if each two neighbours stay apart when merged by themselves.
+    So pieces are merged one after another, each together with the last symbols before it,
+    and only the seam to the symbols before those is left to check. Null if a seam fails.
+    """
+
+    def add(now: Column, start: Column) -> Column:
+        piece = F.concat(now["tail"], F.substring(word, start, F.lit(PIECE_BYTES)))
+
+        def settle(symbols: Column) -> Column:
+            last = lambda n: F.slice(symbols, -F.least(F.lit(n), F.size(symbols)), F.lit(n))
+            tail = F.when(F.length(F.array_join(last(8), "")) <= PIECE_BYTES, last(8)).otherwise(last(2))
+            settled = F.slice(symbols, F.lit(1), F.size(symbols) - F.size(tail))
+            seam = F.concat(now["before"], F.get(symbols, 0))
+            holds = (now["before"] == "") | (F.size(merged_symbols(seam, ranks)) == 2)
+            return F.struct(
+                F.concat(now["settled"], F.array(settled)).alias("settled"),
+                F.coalesce(F.get(settled, F.size(settled) - 1), now["before"]).alias("before"),
+                F.array_join(tail, "").alias("tail"),
+                (now["holds"] & holds).alias("holds"),
+            )
+
+        return F.get(F.transform(F.array(merged_symbols(piece, ranks)), settle), 0)
+
+    start = F.struct(
+        F.array().cast("array<array<string>>").alias("settled"),
+        F.lit("").alias("before"),
+        F.lit("").alias("tail"),
+        F.lit(True).alias("holds"),
+    )
+    return F.aggregate(
+        F.sequence(F.lit(1), F.length(word), F.lit(PIECE_BYTES)),
+        start,
+        add,
+        lambda now: F.when(
+            now["holds"], F.concat(F.flatten(now["settled"]), merged_symbols(now["tail"], ranks))
+        ),
+    )
+
+
+def fold_merges(word: Column, ranks: tuple[Column, int]) -> Column:
+    """The ids of one word, given as a text of bytes."""
+    literal, size = ranks
+
+    def ids(named: Column) -> Column:
+        known = named, size
+        whole = merged_symbols(word, known)
+        symbols = F.when(F.length(word) <= 2 * PIECE_BYTES, whole).otherwise(
+            F.coalesce(merged_in_pieces(word, known), whole)
+        )
+        return F.transform(symbols, lambda symbol: look_up(known, symbol))
+
+    # The array of one gives the literal a name, so the plan holds it once.
+    return F.get(F.transform(F.array(literal), ids), 0)
+
+
 def frequent_words(
     docs: DataFrame, text_col: str, ranks: tuple[Column, int], most: int
 ) -> tuple[str, int]:
