@@ -46,12 +46,14 @@ def shuffle_to_buckets(
     size = docs.agg(F.sum(sum(widths, F.lit(64).cast("long")))).collect()[0][0] or 0
     buckets = size // bucket_bytes + 1
     scattered = docs.select(
-        F.pmod(
-            F.xxhash64(F.lit(seed), id_col, text_col, F.monotonically_increasing_id()), F.lit(buckets)
-        ).alias("bucket"),
-        F.struct(*docs.columns).alias("doc"),
+        F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")
+    ).withColumn(
+        "bucket",
+        F.pmod(F.xxhash64(F.lit(seed), f"doc.{id_col}", f"doc.{text_col}", "row"), F.lit(buckets)),
     )
-    scattered.repartition(buckets, "bucket").groupBy("bucket").agg(
+    # Rows arrive in any order, and are sorted so that a seed always gives the same shuffle.
+    ordered = scattered.repartition(buckets, "bucket").sortWithinPartitions("bucket", "row")
+    ordered.groupBy("bucket").agg(
         F.shuffle(F.collect_list("doc"), F.lit(seed)).alias("docs")
     ).select("bucket", F.posexplode("docs").alias("place", "doc")).write.parquet(path)
     return docs.sparkSession.read.parquet(path)

@@ -8,9 +8,9 @@ from one half of the training sample, and the network learns from the other half
 it sees them as they are for unread texts.
 
 Training takes a bounded sample of labelled documents: ``SAMPLE`` of each label, those
-with the least hash of their id, without texts over ``MAX_SAMPLE_CHARS``. Only whole
-documents are labelled, so each is represented by the window that scores worst, chosen
-again after a first fit. Scoring reads every text whole.
+with the least hash of their id, and of texts over ``MAX_SAMPLE_CHARS`` as much in parts
+spread over them. Only whole documents are labelled, so each is represented by the window
+that scores worst, chosen again after a first fit. Scoring reads every text whole.
 
 Defined cases: null and empty texts are scored like a text of unknown words; labels
 other than 0 and 1 aren't used; without training texts of both labels every score is
@@ -35,7 +35,9 @@ from hackney.llm.tables import free_name, read_table
 
 THRESHOLD = 0.7
 SAMPLE = 1500
+# Longer texts are learnt from by parts spread evenly over them.
 MAX_SAMPLE_CHARS = 50_000
+SAMPLE_PARTS = 10
 SEED = 7
 
 WINDOW = 32
@@ -165,6 +167,15 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     return ToxicityModel(features, network)
 
 
+def spread_parts(text_col: str, most: int = MAX_SAMPLE_CHARS, parts: int = SAMPLE_PARTS) -> Column:
+    """A text of at most ``most`` characters as it is, and of a longer one equal parts from start to end."""
+    text, size = F.col(text_col), most // parts - 1
+    last = F.length(text) - size
+    at = lambda i: (i * last / (parts - 1)).cast("int") + 1
+    spread = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda i: F.substring(text, at(i), F.lit(size)))
+    return F.when(F.length(text) > most, F.array_join(spread, "\n")).otherwise(text)
+
+
 def train_on(
     docs: DataFrame,
     labels: DataFrame,
@@ -180,9 +191,7 @@ def train_on(
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     order = F.xxhash64("id"), F.col("id")
     picked = [known.where(F.col("label") == label).orderBy(*order).limit(sample) for label in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
-        F.length("text") <= MAX_SAMPLE_CHARS
-    )
+    texts = docs.select(F.col(id_col).alias("id"), spread_parts(text_col).alias("text")).where("text IS NOT NULL")
     # At most twice the sample size, so it is always small enough to broadcast.
     chosen = F.broadcast(picked[0].unionByName(picked[1]))
     rows = texts.join(chosen, "id").select("text", "label", F.xxhash64("id").alias("at"))

@@ -120,6 +120,45 @@ def test_shards_hold_each_row_once_in_gapless_slots(spark, scratch_dir):
     assert sharding.assign_shards(docs.limit(0), f"{scratch_dir}/none").count() == 0
 
 
+def test_long_labelled_texts_are_learnt_from_in_parts(spark):
+    words = [f"w{i}" for i in range(9000)]
+    texts = ["short", " ".join(words), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = [r[0] for r in docs.select(toxicity.spread_parts("text", most=1000, parts=10)).collect()]
+    parts = found[1].split("\n")
+    assert found[0] == "short" and found[2] is None
+    assert len(found[1]) <= 1000 and len(parts) == 10 and all(part in texts[1] for part in parts)
+    assert texts[1].startswith(parts[0]) and texts[1].endswith(parts[-1])
+    # Every labelled text is too long to be read whole, and all are still learnt from.
+    rng = random.Random(6)
+    vocabulary = prose(rng, 400)
+    # A made-up insult now and then.
+    long = [" ".join(rng.choices([*vocabulary, *["zwuxo"] * (9 * (i % 2))], k=9000)) for i in range(40)]
+    corpus = spark.createDataFrame(list(enumerate(long)), DOCS)
+    known = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    assert {r.doc_id for r in toxicity.drop_toxic(corpus, known).collect()} == set(range(0, 40, 2))
+
+
+def test_a_seed_always_gives_the_same_shards_and_files_keep_their_order(spark, scratch_dir):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), F.col("id").cast("int") % 9).alias("text"))
+    docs.write.parquet(f"{scratch_dir}/docs")
+    stored = spark.read.parquet(f"{scratch_dir}/docs")
+    runs = [
+        sharding.assign_shards(stored, f"{scratch_dir}/{run}", shards=4, seed=seed, bucket_bytes=20_000)
+        for run, seed in (("one", 1), ("two", 1), ("other", 2))
+    ]
+    one, two, other = (sorted(map(tuple, run.collect())) for run in runs)
+    assert one == two != other
+    sharding.write_shards(runs[0], f"{scratch_dir}/files")
+    written = spark.read.parquet(f"{scratch_dir}/files")
+    assert sorted(map(tuple, written.select("doc_id", "text", "shard", "slot").collect())) == one
+    files = written.select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at"), "slot")
+    by_file: dict[str, list[int]] = {}
+    for r in sorted(files.collect(), key=lambda r: r["at"]):
+        by_file.setdefault(r["file"], []).append(r["slot"])
+    assert all(slots == sorted(slots) for slots in by_file.values())
+
+
 def test_repeated_rows_and_wide_columns_spread_over_buckets(spark, scratch_dir):
     docs = spark.createDataFrame([(None, None, "x" * 200)] * 2000, f"{DOCS}, note string")
     placed = sharding.shuffle_to_buckets(docs, f"{scratch_dir}/shuffled", bucket_bytes=40_000)
