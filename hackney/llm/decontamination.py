@@ -2,14 +2,12 @@
 
 An item is looked for with windows of its own size:
 
-1. Documents are reduced to word hashes. A filter of fixed size, built from the items'
-   shingles, passes the few places where a document shares a shingle with an item.
-2. An exact join on these shingles finds the items of which a document holds enough.
-   Where they would lie, item-sized windows get a SimHash of their words.
-3. Windows and items of one size are compared through a multi-index, which leaves out
-   pairs that differ in too many bits: the fingerprints are cut
-   into one block more than bits may differ, so any two within the radius agree in a
-   whole block.
+1. Documents are reduced to word hashes. A filter of fixed size tells which of their
+   shingles an item may have, and of what size such items are. It passes few places.
+2. Every item-sized window in which enough shingles pass gets a SimHash of its words.
+3. A multi-index pairs windows with items of one size. The fingerprints are cut into
+   blocks, and each item is listed under its blocks' bits and all changes of a few of
+   them, so that any two fingerprints within the radius meet in some block.
 4. The pairs found are verified by the exact weighted Jaccard similarity of their
    shingles, each shingle weighing as often as it occurs.
 
@@ -26,6 +24,7 @@ give an empty result. Extra columns are ignored.
 from __future__ import annotations
 
 import json
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +37,8 @@ MIN_SIMILARITY = 0.8
 # Bits in which similar passages may differ. At a similarity of 0.8 a passage of 40
 # words differs in about 9 bits, with a deviation of 3.
 RADIUS = 19
+# More blocks list an item under fewer keys, but pair it with more windows by chance.
+BLOCKS = 5
 
 # The shingle filter has 2^20 bits and tests three of them for each shingle.
 FILTER_BITS = 20
@@ -82,10 +83,11 @@ def _probe(shingle: Column, probe: int) -> Column:
 
 
 def shingle_filter(items: DataFrame) -> Column:
-    """A literal array of longs whose bits are set for the items' shingles."""
-    bits = items.select(F.explode("shingles").alias("shingle")).select(
-        F.explode(F.array(*(_probe(F.col("shingle"), p) for p in FILTER_PROBES))).alias("bit")
+    """A literal array of longs whose bits are set for the items' shingles, alone and with the item's size."""
+    keys = items.select("size", F.explode("shingles").alias("shingle")).select(
+        F.explode(F.array("shingle", F.xxhash64("shingle", "size"))).alias("key")
     )
+    bits = keys.select(F.explode(F.array(*(_probe(F.col("key"), p) for p in FILTER_PROBES))).alias("bit"))
     words = [0] * (1 << FILTER_BITS - 6)
     for at, word in bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).collect():
         words[at] = word
@@ -101,24 +103,37 @@ def _may_hold(filter_bits: Column, shingle: Column) -> Column:
     return found
 
 
-def _blocks(radius: int) -> list[tuple[int, int]]:
-    """First bit and width of each block."""
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+def _by_block(table: DataFrame, radius: int, changed: bool) -> DataFrame:
+    """A row per block of each fingerprint, with the block's number and bits.
 
-
-def _indexed(table: DataFrame, radius: int) -> DataFrame:
-    """A row per block of each fingerprint, keyed by size, block and the block's bits."""
-    keys = F.array(
-        *(
-            F.struct(
-                F.lit(block).alias("block"),
-                F.shiftrightunsigned("simhash", first).bitwiseAND(F.lit((1 << width) - 1)).alias("bits"),
-            )
-            for block, (first, width) in enumerate(_blocks(radius))
+    If ``changed``, there are also rows for all changes of as many bits as two
+    fingerprints within the radius can differ by in the block where they differ least.
+    """
+    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+    most = radius // BLOCKS if changed else 0
+    keys = []
+    for block, (first, end) in enumerate(zip(edges, edges[1:])):
+        own = F.shiftrightunsigned("simhash", first).bitwiseAND(F.lit((1 << end - first) - 1))
+        changes = [sum(1 << b for b in bits) for n in range(most + 1) for bits in combinations(range(end - first), n)]
+        bits = F.from_json(F.lit(json.dumps(changes)), "array<bigint>")
+        keys.append(F.transform(bits, lambda c: F.struct(F.lit(block).alias("block"), own.bitwiseXOR(c).alias("bits"))))
+    return table.withColumn("key", F.explode(F.concat(*keys))).select("*", "key.*").drop("key")
+
+
+def index_pairs(windows: DataFrame, items: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Every ``window`` and ``item`` of one ``size`` whose ``simhash`` differ in at most ``radius`` bits."""
+    apart = F.bit_count(F.col("w.simhash").bitwiseXOR(F.col("i.simhash")))
+    return (
+        _by_block(windows.select("window", "size", "simhash"), radius, changed=False)
+        .alias("w")
+        .join(
+            _by_block(items.select("item", "size", "simhash"), radius, changed=True).alias("i"),
+            ["size", "block", "bits"],
         )
+        .select("window", "item", apart.alias("bits_apart"))
+        .where(F.col("bits_apart") <= radius)
+        .distinct()
     )
-    return table.withColumn("key", F.explode(keys)).select("*", "key.*").drop("key")
 
 
 def benchmark_items(benchmark: DataFrame, text_col: str = "text") -> DataFrame:
@@ -140,15 +155,34 @@ def benchmark_items(benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def _windows(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, least: float) -> DataFrame:
-    """Item-sized windows of the documents that share enough shingles with an item."""
+def _starts(places: Column, size: Column, least: float) -> Column:
+    """Where windows of ``size`` words start that hold enough of the sorted places of shingles."""
+    n = size - (SHINGLE_WORDS - 1)
+    enough = F.ceil(n * F.lit(least) - 1e-9).cast("int")
+
+    def around(place: Column, i: Column) -> Column:
+        # Windows with this place as their first must reach the last one needed.
+        earliest = F.greatest(F.get(places, i + enough - 1) - n + 1, F.lit(0))
+        return F.when(earliest <= place, F.sequence(earliest, place)).otherwise(F.array().cast("array<int>"))
+
+    return F.array_distinct(F.flatten(F.transform(places, around)))
+
+
+def item_sized_windows(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, least: float) -> DataFrame:
+    """The documents' windows of an item's size in which enough shingles pass the filter."""
     filter_bits = shingle_filter(items)
+    # At most one size for each length that an item has.
+    sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
 
     def if_shared(shingle: Column, at: Column) -> Column:
         return F.when(
             _may_hold(filter_bits, shingle), F.struct(at.alias("at"), shingle.alias("shingle"))
         )
 
+    def places(size: Column) -> Column:
+        of_size = F.filter("shared", lambda s: _may_hold(filter_bits, F.xxhash64(s["shingle"], size)))
+        return F.struct(size.alias("size"), F.transform(of_size, lambda s: s["at"]).alias("places"))
+
     # Only documents that share something are kept, as hashes, for the later steps. The
     # row number keeps Spark from moving the filter below, into the arrays it reads.
     sharing = staged_table(
@@ -163,24 +197,10 @@ def _windows(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, leas
         .where(F.size("shared") > 0),
         "sharing-documents",
     )
-    offsets = items.select(
-        "item", "size", F.size("shingles").alias("n"), F.posexplode("shingles").alias("offset", "shingle")
-    )
-    starts = (
-        sharing.select("row", F.explode("shared").alias("shared"))
-        .select("row", "shared.*")
-        .join(offsets, "shingle")
-        .groupBy("row", "item", "size", "n")
-        .agg(
-            F.size(F.collect_set("offset")).alias("found"),
-            F.collect_set(F.greatest(F.col("at") - F.col("offset"), F.lit(0))).alias("starts"),
-        )
-        .where(F.col("found") >= least * F.col("n"))
-        .select("row", "size", F.explode("starts").alias("start"))
-        .distinct()
-    )
     return (
-        starts.join(sharing.select("row", "id", "words"), "row")
+        sharing.withColumn("of_size", F.explode(F.transform(F.lit(sizes).cast("array<int>"), places)))
+        .select("row", "id", "words", "of_size.*")
+        .withColumn("start", F.explode(_starts(F.col("places"), F.col("size"), least)))
         .select("row", "id", "start", "size", F.expr("slice(words, start + 1, size)").alias("words"))
         .withColumn("shingles", F.array_sort(shingles("words")))
         .select(
@@ -205,16 +225,8 @@ def find_leaks(
 ) -> DataFrame:
     """A row per document and benchmark item in it: ids, best window, bits apart, similarity."""
     items = staged_table(benchmark_items(benchmark, item_text_col), "benchmark-items")
-    windows = staged_table(_windows(docs, items, id_col, text_col, min_similarity), "windows")
-    apart = F.bit_count(F.col("w.simhash").bitwiseXOR(F.col("i.simhash")))
-    near = (
-        _indexed(windows.select("window", "size", "simhash"), radius)
-        .alias("w")
-        .join(_indexed(items.select("item", "size", "simhash"), radius).alias("i"), ["size", "block", "bits"])
-        .select("window", "item", apart.alias("bits_apart"))
-        .where(F.col("bits_apart") <= radius)
-        .distinct()
-    )
+    windows = staged_table(item_sized_windows(docs, items, id_col, text_col, min_similarity), "windows")
+    near = index_pairs(windows, items, radius)
     common = F.size(F.array_intersect("w.numbered", "i.numbered"))
     verified = (
         near.join(windows.alias("w"), "window")

@@ -81,6 +81,58 @@ def test_copied_items_are_found_and_clean_documents_left(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def weighted_similarity(one: list[str], two: list[str]) -> float:
+    a, b = (Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in (one, two))
+    return (a & b).total() / max(1, (a | b).total())
+
+
+def test_changed_copies_are_found_as_by_a_search_of_all_windows(spark):
+    rng = random.Random(16)
+    items = [prose(rng, rng.choice([20, 33, 34, 60])) for _ in range(40)]
+    items += [items[0] + items[1], items[2][3:18]]
+    texts = []
+    for item in items * 4:
+        copy = list(item)
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = prose(rng, rng.randrange(2))
+        texts.append(prose(rng, rng.randrange(30)) + copy + prose(rng, rng.randrange(30)))
+    texts += [items[3][2:], items[3][:-2], items[4] * 3, prose(rng, 100)]
+    close = {
+        (d, i)
+        for d, text in enumerate(texts)
+        for i, item in enumerate(items)
+        for start in range(len(text) - 4)
+        if text[start] in item or text[min(start + 9, len(text) - 1)] in item
+        if weighted_similarity(text[start : start + len(item)], item) >= 0.8
+    }
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert len(close) > 100 and found <= close
+    assert len(found) >= 0.95 * len(close)
+
+
+def test_the_index_pairs_all_fingerprints_within_the_radius(spark):
+    rng = random.Random(18)
+    signed = lambda mark: mark - (1 << 64) if mark >> 63 else mark
+    marks = [rng.getrandbits(64) for _ in range(40)]
+    near = [(m ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(24))), 30 + i % 2) for i, m in enumerate(marks * 5)]
+    items = [(i, 30 + i % 2, signed(m)) for i, m in enumerate(marks)]
+    schema = "{} long, size int, simhash long"
+    found = decontamination.index_pairs(
+        spark.createDataFrame([(i, size, signed(m)) for i, (m, size) in enumerate(near)], schema.format("window")),
+        spark.createDataFrame(items, schema.format("item")),
+    )
+    expected = {
+        (w, i, (one ^ two).bit_count())
+        for w, (one, size) in enumerate(near)
+        for i, two in enumerate(marks)
+        if size == 30 + i % 2 and (one ^ two).bit_count() <= decontamination.RADIUS
+    }
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_held_out_insults_are_recognised(spark):
     rng = random.Random(8)
     vocabulary = prose(rng, 400)
