@@ -162,8 +162,10 @@ def _starts(places: Column, size: Column, least: float) -> Column:
 
     def around(place: Column, i: Column) -> Column:
         # Windows with this place as their first must reach the last one needed.
-        earliest = F.greatest(F.get(places, i + enough - 1) - n + 1, F.lit(0))
-        return F.when(earliest <= place, F.sequence(earliest, place)).otherwise(F.array().cast("array<int>"))
+        earliest = F.get(places, i + enough - 1) - n + 1
+        return F.when(earliest <= place, F.sequence(F.greatest(earliest, F.lit(0)), place)).otherwise(
+            F.array().cast("array<int>")
+        )
 
     return F.array_distinct(F.flatten(F.transform(places, around)))
 
