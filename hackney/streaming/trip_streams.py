@@ -21,7 +21,7 @@ import datetime as dt
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -275,24 +275,29 @@ def hourly_counts_with_watermark(
     Files are expected in month order. The watermark trails the latest pickup seen by
     ``delay``, which covers one month's files, however many there are; later trips are
     dropped, and ``late_trips`` tells how many. State older than the watermark expires.
-    Pickups outside the year are left out first, since one junk year far in the future
-    would close every hour at once. The last hours close after ``end_feed``.
+    Pickups after the year, junk far in the future among them, don't move the watermark,
+    or one would close every hour at once. They are counted like all others, and their
+    hours close with the year's last ones after ``end_feed``.
     """
     use_rocksdb_state(spark)
     spec = SERVICES["yellow"]
     rows = normalise_values(
         check_raw_columns(trip_file_stream(spark, landing, spec, files_per_batch), spec), spec
     )
-    first, after = ntz_literal(dt.date(year, 1, 1)), ntz_literal(dt.date(year + 1, 1, 1))
     is_end = F.col(SOURCE_FILE).contains(END_OF_FEED)
     pickup = strict_time(spec.pickup, f"{spec.service}.{spec.pickup}")
-    loaded = positive_filter(spec.positive) & (pickup >= first) & (pickup < after)
-    closing = after + F.expr(f"INTERVAL {delay}") + F.expr("INTERVAL 1 HOUR")
+    after_year = pickup >= ntz_literal(dt.date(year + 1, 1, 1))
+    closing = ntz_literal(dt.date(9999, 12, 31)) + F.expr(f"INTERVAL {delay}")
+
+    def timed(kept: Column, time: Column) -> DataFrame:
+        return rows.where(kept).withColumn("event_time", wall_clock_instant(time)).drop(SOURCE_FILE)
+
+    loaded = positive_filter(spec.positive)
+    on_course = timed(is_end | (loaded & ~after_year), F.when(is_end, closing).otherwise(pickup))
     counts = (
-        rows.where(is_end | loaded)
-        .withColumn("event_time", wall_clock_instant(F.when(is_end, closing).otherwise(pickup)))
-        .drop(SOURCE_FILE)
-        .withWatermark("event_time", delay)
+        on_course.withWatermark("event_time", delay)
+        # Joined after the watermark is taken, so these times have no say in it.
+        .unionByName(timed(~is_end & loaded & after_year, pickup))
         .dropDuplicates()
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("trips"))
