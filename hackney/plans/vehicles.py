@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hackney.functions.labels import EPOCH_TEXT, seconds_between
 from hackney.plans.demand import located_ends
@@ -78,6 +83,10 @@ SHARE_FEET = 5280
 SEATS = 4
 DAY = 24 * 60 * 60
 
+# Trips counted at once, and the most counts (trips times zones) held for them.
+COUNTED_ROWS = 50_000
+COUNTED_CELLS = 2_000_000
+
 
 def nearby_zones(extents: DataFrame, most_feet: float = SHARE_FEET) -> DataFrame:
     """Per location the ``near`` ones: itself, and those whose centres are close enough.
@@ -98,50 +107,128 @@ def nearby_zones(extents: DataFrame, most_feet: float = SHARE_FEET) -> DataFrame
     return pairs.union(itself).distinct()
 
 
+def _partners_in_order(
+    place: np.ndarray, second: np.ndarray, zone: np.ndarray, riders: np.ndarray, near: np.ndarray
+) -> np.ndarray:
+    """How many trips each could share with, itself included if two of it would fit.
+
+    Trips come ordered by ``place`` and ``second``. ``near`` tells for every two zone
+    numbers whether they are close. Per zone, trips close to it are counted from the start
+    on; a trip reads the difference between the end and the start of its ten minutes.
+    """
+    at = place * (2 * SHARE_SECONDS + 1 + np.ptp(second)) + (second - second.min())
+    first = np.searchsorted(at, at - SHARE_SECONDS, "left")
+    after = np.searchsorted(at, at + SHARE_SECONDS, "right")
+    found = np.zeros(len(at), np.int64)
+    rows = max(1, COUNTED_CELLS // len(near))
+    for free in range(1, SEATS):
+        asks = riders == SEATS - free
+        if not asks.any():
+            continue
+        before = np.zeros(len(near), np.int64)
+        for start in range(0, len(at), rows):
+            block = slice(start, start + rows)
+            counts = np.cumsum(near[zone[block]] & (riders[block] <= free)[:, None], axis=0, dtype=np.int64)
+            counts += before
+            before = counts[-1]
+            # Both ends rise with the trips, so those that lie in the block are neighbours.
+            for ends, sign in ((after, 1), (first, -1)):
+                low, high = np.searchsorted(ends, [start + 1, start + len(counts) + 1])
+                reads = np.arange(low, high)[asks[low:high]]
+                found[reads] += sign * counts[ends[reads] - start - 1, zone[reads]]
+    return found
+
+
 def count_partners(trips: DataFrame, near: DataFrame) -> DataFrame:
     """``trips`` with ``partners``, the number of others each could share a vehicle with.
 
-    No pairs are formed. Each trip is counted at every zone near its dropoff, by second and
-    number of passengers. A trip then reads the sum of the seconds around it at its own
-    dropoff zone. Days are summed apart, with the seconds around midnight in both.
+    No pairs are formed, and no trip is copied to the zones near its dropoff, which can be
+    a third of the city. Trips are dealt by pickup location and day, with the minutes around
+    midnight in both days, and read in order of time. A task holds ten minutes of one
+    location and a few batches.
     """
-    zones = near.groupBy("location_id").agg(F.collect_list("near").alias("near"))
-    riders = F.when(F.col("passengers") >= 1, F.col("passengers")).otherwise(1)
+    # Zones are a table of fixed size, so each task gets the close ones whole.
+    pairs = near.where("location_id IS NOT NULL AND near IS NOT NULL").toPandas()
+    ids = np.unique(pairs["location_id"].to_numpy(np.int64))
+    close = np.zeros((len(ids), len(ids)), bool)
+    close[np.searchsorted(ids, pairs["location_id"]), np.searchsorted(ids, pairs["near"])] = True
+
+    riders = F.when(F.col("passengers") >= 1, F.least("passengers", F.lit(SEATS))).otherwise(1)
     second = seconds_between(F.lit(EPOCH_TEXT).cast("timestamp_ntz"), F.col("pickup_time"))
-    rows = trips.withColumns({"riders": riders, "second": second})
-    known = zones.select(F.col("location_id").alias("pickup_location_id"))
-    place = ["service", "pickup_location_id", "zone"]
-    room = range(1, SEATS)
-    counted = (
-        rows.where(F.col("second").isNotNull() & (F.col("riders") < SEATS))
-        .join(known, "pickup_location_id", "left_semi")
-        .join(zones, F.col("dropoff_location_id") == F.col("location_id"))
-        .select("service", "pickup_location_id", F.explode("near").alias("zone"), "second", "riders")
-        .groupBy(*place, "second")
-        .agg(*[F.count_if(F.col("riders") <= free).alias(f"up_to_{free}") for free in room])
-    )
+    own_day = F.floor(F.col("second") / DAY)
     days = F.array_distinct(
         F.transform(
             F.array(*map(F.lit, (-SHARE_SECONDS, 0, SHARE_SECONDS))),
             lambda shift: F.floor((F.col("second") + shift) / DAY),
         )
     )
-    around = (
-        Window.partitionBy(*place, "day").orderBy("second").rangeBetween(-SHARE_SECONDS, SHARE_SECONDS)
+    place, columns = ["service", "pickup_location_id", "day"], trips.columns
+    dealt = (
+        trips.withColumns({"riders": riders.cast("long"), "second": second.cast("long")})
+        .withColumn("day", F.explode(days))
+        .withColumn("counts", F.col("day").eqNullSafe(own_day))
+        .repartition(*place)
+        .sortWithinPartitions(*place, "second")
     )
-    summed = (
-        counted.withColumn("day", F.explode(days))
-        .select(*place, "second", "day", *[F.sum(f"up_to_{n}").over(around).alias(f"up_to_{n}") for n in room])
-        .where(F.col("day") == F.floor(F.col("second") / DAY))
-        .drop("day")
-        .withColumnRenamed("zone", "dropoff_location_id")
-    )
-    found = F.coalesce(*[F.when(F.col("riders") == SEATS - n, F.col(f"up_to_{n}")) for n in room], F.lit(0))
-    # Two of itself would fit, so it counted itself.
-    itself = F.when((F.col("riders") * 2 <= SEATS) & (found > 0), 1).otherwise(0)
-    return rows.join(
-        summed, ["service", "pickup_location_id", "dropoff_location_id", "second"], "left"
-    ).select(*trips.columns, (found - itself).alias("partners"))
+
+    def numbers(table: pa.Table, name: str) -> np.ndarray:
+        return pc.fill_null(table[name], -1).to_numpy()
+
+    def changes(table: pa.Table) -> np.ndarray:
+        """Numbers that rise where the service, location or day changes."""
+        new = np.zeros(len(table), bool)
+        for name in place:
+            values = table[name].combine_chunks()
+            differ = pc.fill_null(pc.not_equal(values[1:], values[:-1]), False).to_numpy(zero_copy_only=False)
+            nulls = values.is_null().to_numpy(zero_copy_only=False)
+            new[1:] |= differ | (nulls[1:] != nulls[:-1])
+        return np.cumsum(new)
+
+    def counted(table: pa.Table, done: int, last: bool) -> tuple[pa.Table, int, int]:
+        """The trips from ``done`` on whose ten minutes are complete, and what to keep."""
+        group, time, timed = changes(table), numbers(table, "second"), table["second"].is_valid().to_numpy()
+        complete = len(table)
+        if not last:
+            waiting = timed & (group == group[-1]) & (time + SHARE_SECONDS >= time[-1])
+            complete -= int(np.count_nonzero(waiting))
+        pickup, dropoff = numbers(table, "pickup_location_id"), numbers(table, "dropoff_location_id")
+        fits = np.isin(pickup, ids) & np.isin(dropoff, ids) & timed
+        for name in ("pickup_location_id", "dropoff_location_id"):
+            fits &= table[name].is_valid().to_numpy()
+        load = numbers(table, "riders")
+        fits &= load < SEATS
+        found = np.zeros(len(table), np.int64)
+        if fits.any():
+            zone = np.searchsorted(ids, dropoff[fits])
+            with_itself = _partners_in_order(group[fits], time[fits], zone, load[fits], close)
+            found[fits] = with_itself - (load[fits] * 2 <= SEATS)
+        ready = table.slice(done, complete - done).select(columns)
+        ready = ready.append_column("partners", pa.array(found[done:complete]))
+        ready = ready.filter(table["counts"].slice(done, complete - done))
+        if complete == len(table):
+            return ready, complete, complete
+        needed = (group == group[complete]) & (time >= time[complete] - SHARE_SECONDS)
+        return ready, complete, int(np.argmax(needed))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows, done, enough = [], 0, 0, COUNTED_ROWS
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows < enough:
+                continue
+            table = pa.Table.from_batches(held)
+            ready, complete, needed = counted(table, done, last=False)
+            yield from ready.to_batches()
+            rest = table.slice(needed)
+            held, rows, done = rest.to_batches(), len(rest), complete - needed
+            # Trips held for the next ones are read again, so wait for as many new ones.
+            enough = max(COUNTED_ROWS, 2 * rows)
+        if rows:
+            yield from counted(pa.Table.from_batches(held), done, last=True)[0].to_batches()
+
+    schema = StructType([*trips.schema.fields, StructField("partners", LongType())])
+    return dealt.mapInArrow(count, schema)
 
 
 def shareable_trips(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:

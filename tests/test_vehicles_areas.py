@@ -79,6 +79,25 @@ def test_partners_around_midnight(spark):
     assert counts == {(-200, 1): 2, (0, None): 2, (100, 2): 3, (301, 0): 1, (0, 4): 0}
 
 
+def test_partners_are_counted_without_copies_of_trips(spark, monkeypatch):
+    # Made-up trips, one every 20 seconds, with many zones close together and small batches.
+    monkeypatch.setattr(vehicles, "COUNTED_ROWS", 100)
+    monkeypatch.setattr(vehicles, "COUNTED_CELLS", 2000)
+    trips = spark.range(3000).selectExpr(
+        "'green' AS service",
+        "1L AS pickup_location_id",
+        "id % 60 + 1 AS dropoff_location_id",
+        "timestamp_ntz'2019-05-01 00:00:00' + make_dt_interval(0, 0, 0, id * 20) AS pickup_time",
+        "1L AS passengers",
+    )
+    extents = spark.range(1, 61).selectExpr("id AS LocationID", "id * 1.0D AS center_x", "0.0D AS center_y")
+    counted = vehicles.count_partners(trips, vehicles.nearby_zones(extents))
+    found = [r.partners for r in counted.orderBy("pickup_time").collect()]
+    assert found == [min(i, 15) + min(2999 - i, 15) for i in range(3000)]
+    # Joining trips with the zones near them would multiply the rows by 60.
+    assert "Join" not in counted._jdf.queryExecution().toString()
+
+
 def test_fastest_chains_are_shortest_paths(spark):
     rng = random.Random(22)
     places = range(14)
