@@ -1,15 +1,15 @@
 """Personal data in texts, and the words that give it away.
 
 Addresses, card and phone numbers are found by their form. Masking them isn't enough if a
-word beside them is as good as the value itself, as a name beside a phone number can be. The
-corpus tells which words are: if nearly every place that a word stands at lies near the
-mentions of one value, reading the word reveals the value.
+word in the text is as good as the value itself, as the name of a phone number's owner can be.
+The corpus tells which words are: if nearly every text with a word also holds one value,
+reading the word reveals the value.
 
-In terms of information, a value is worth -log p bits, where p is the share of all words that
-stand near it. A word that stands near it in the share q of its places tells log(q / p) of
-these bits. Words that tell at least ``DISCLOSURE`` of them, and did so in several different
-surroundings, are generalised, or removed if they tell everything. They are treated where they
-stand near the value; texts without personal data are left alone.
+In terms of information, a value is worth -log p bits, where p is the share of all texts that
+hold it. A word that stands in texts of which the share q hold the value tells log(q / p) of
+these bits. Words that tell at least ``DISCLOSURE`` of them, and do so in several different
+texts, are generalised, or removed if they tell everything. They are treated wherever they
+stand in a text with the value; texts without it are left alone.
 
 The patterns match what their plain forms in ``PLAIN_PATTERNS`` match, but in time that grows
 with the text's length only: a match starts at the first character it can, or right behind
@@ -49,13 +49,10 @@ OVER_255 = r"(?<![0-9])0*+(?:[1-9][0-9]{3}|2(?:5[6-9]|[6-9][0-9])|[3-9][0-9]{2})
 # A word that is no part of an address.
 TERM = r"(?<![\p{L}\p{N}@._%+-])\p{L}{2,}+(?![\p{N}@_%+-]|\.[\p{L}\p{N}])"
 
-WINDOW = 100
-SURROUNDINGS = 3
+DIFFERENT_TEXTS = 3
 DISCLOSURE = 0.95
 
-PIECE = (
-    "array<struct<kind:int,place:int,gap_length:int,gap_start:string,gap_end:string,value:string>>"
-)
+PIECE = "array<struct<kind:int,place:int,gap_length:int,value:string>>"
 
 
 def _pieces(text: Column, kind: str) -> Column:
@@ -70,8 +67,6 @@ def _pieces(text: Column, kind: str) -> Column:
             F.lit(KINDS.index(kind)).alias("kind"),
             place.alias("place"),
             F.char_length(piece["gap"]).alias("gap_length"),
-            F.left(piece["gap"], F.lit(WINDOW)).alias("gap_start"),
-            F.right(piece["gap"], F.lit(WINDOW)).alias("gap_end"),
             piece["value"].alias("value"),
         ),
     ).cast(PIECE)
@@ -101,113 +96,102 @@ def _is_valid() -> Column:
 
 
 def find_by_form(docs: DataFrame, key_col: str, text_col: str = "text") -> DataFrame:
-    """Per match its ``row``, ``kind`` (a place in ``KINDS``), position, value and surroundings.
+    """Per match its ``row``, ``kind`` (a place in ``KINDS``), position and value.
 
-    ``key_col`` tells rows apart. Each row also gives one line whose other columns are null.
+    ``key_col`` tells rows apart, and ``content`` is equal for equal texts. Each row also gives
+    one line whose other columns are null.
     """
     text = F.coalesce(text_col, F.lit(""))
     nothing = F.array(F.lit(None).cast(PIECE[len("array<") : -1]))
     pieces = docs.select(
         F.col(key_col).alias("row"),
+        F.xxhash64(text).alias("content"),
         F.inline(F.concat(nothing, *[_pieces(text, kind) for kind in KINDS[:-1]])),
     )
     in_order = Window.partitionBy("row", "kind").orderBy("place")
     length = F.coalesce(F.char_length("value"), F.lit(0))
     placed = pieces.repartition("row").select(
         "row",
+        "content",
         "kind",
         "value",
         F.sum(F.col("gap_length") + length).over(in_order).alias("end"),
-        F.col("gap_end").alias("before"),
-        F.lead("gap_start").over(in_order).alias("after"),
     )
     return placed.where(F.col("kind").isNull() | _is_valid()).select(
-        "row", "kind", "value", (F.col("end") - length).alias("start"), "end", "before", "after"
+        "row", "content", "kind", "value", (F.col("end") - length).alias("start"), "end"
     )
 
 
-def _words_near(text: Column, at: Column, first: bool) -> Column:
-    """The words of a mention's surroundings with their positions; ``at`` is where these begin.
+def _terms(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), F.lower))
 
-    A word at the far edge of full surroundings may be cut, and is left out.
-    """
+
+def _places(texts: DataFrame) -> DataFrame:
+    """Every word of ``texts`` (row and text) with its position."""
     zipped = F.arrays_zip(
-        F.split(text, TERM, -1).alias("gap"), F.regexp_extract_all(text, F.lit(TERM), 0).alias("word")
+        F.split("text", TERM, -1).alias("gap"), F.regexp_extract_all("text", F.lit(TERM), 0).alias("word")
     )
-
-    def placed(pieces: Column) -> Column:
-        def word_at(piece: Column, i: Column) -> Column:
-            # Few steps, as surroundings are short.
-            start = F.aggregate(
-                F.slice(pieces, 1, i + 1),
-                F.lit(0),
-                lambda total, p: total + F.char_length(p["gap"]) + F.coalesce(F.char_length(p["word"]), F.lit(0)),
-            ) - F.char_length(piece["word"])
-            return F.struct(
-                F.lower(piece["word"]).alias("term"),
-                (at + start).alias("term_start"),
-                (at + start + F.char_length(piece["word"])).alias("term_end"),
-            )
-
-        return F.transform(pieces, word_at)
-
-    words = F.get(F.transform(F.array(zipped), placed), 0)
-    full = F.char_length(text) == WINDOW
-    edge = (lambda w: w["term_start"] > at) if first else (lambda w: w["term_end"] < at + WINDOW - 1)
-    return F.filter(words, lambda w: w["term"].isNotNull() & (~full | edge(w)))
-
-
-def disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The places of words that give away a value they stand near.
-
-    ``found`` is the result of ``find_by_form``, and ``docs`` the corpus that tells how often
-    a word stands elsewhere. ``everything`` says that it stands nowhere else.
-    """
-    mentions = found.where("value IS NOT NULL")
-    before, after = F.coalesce("before", F.lit("")), F.coalesce("after", F.lit(""))
-    near = mentions.select(
+    words = texts.select("row", F.posexplode(zipped).alias("place", "piece")).select(
         "row",
-        "kind",
-        "value",
-        F.xxhash64("before", "after").alias("surroundings"),
-        F.inline(
-            F.concat(
-                _words_near(before, F.col("start") - F.char_length(before), True),
-                _words_near(after, F.col("end"), False),
-            )
-        ),
+        "place",
+        F.char_length("piece.gap").alias("gap_length"),
+        F.coalesce(F.char_length("piece.word"), F.lit(0)).alias("length"),
+        F.lower("piece.word").alias("term"),
     )
-    near = staged_table(near, "words-near-values")
+    in_order = Window.partitionBy("row").orderBy("place")
+    end = F.sum(F.col("gap_length") + F.col("length")).over(in_order)
+    return words.withColumn("end", end).select("row", "term", (F.col("end") - F.col("length")).alias("start"), "end")
+
+
+def disclosing_terms(found: DataFrame, docs: DataFrame, key_col: str, text_col: str = "text") -> DataFrame:
+    """The places of words that give away a value in their text.
+
+    ``found`` is the result of ``find_by_form`` for ``docs``, whose texts also tell how often a
+    word stands elsewhere. ``everything`` says that it stands nowhere else. ``key_col`` has to
+    be stored, as the texts are read more than once.
+    """
     value = ["kind", "value"]
-    pairs = near.groupBy(*value, "term", "surroundings").agg(F.count("*").alias("places"))
-    pairs = pairs.groupBy(*value, "term").agg(
-        F.sum("places").alias("places"), F.count("*").alias("surroundings")
+    texts = docs.select(F.col(key_col).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
+    mentions = found.where("value IS NOT NULL").select("row", "content", *value).distinct()
+    # Equal texts are read once, and count as one different text.
+    contents = mentions.groupBy("content", *value).agg(F.count("*").alias("texts"), F.min("row").alias("row"))
+    repeated = (
+        contents.groupBy(*value)
+        .agg(F.sum("texts").alias("with_value"), F.count("*").alias("different"))
+        .where(F.col("different") >= DIFFERENT_TEXTS)
+        .drop("different")
+    )
+    contents = staged_table(contents.join(repeated, value), "repeated-values")
+    pairs = (
+        texts.join(contents.select("row").distinct(), "row", "left_semi")
+        .select("row", _terms(F.col("text")).alias("terms"))
+        .join(contents, "row")
+        .select(*value, "with_value", "texts", F.explode("terms").alias("term"))
+        .groupBy(*value, "with_value", "term")
+        .agg(F.sum("texts").alias("with_both"), F.count("*").alias("different"))
+        .where(F.col("different") >= DIFFERENT_TEXTS)
     )
-    corpus = docs.select(
-        F.explode(F.regexp_extract_all(F.col(text_col), F.lit(TERM), 0)).alias("term")
-    ).select(F.lower("term").alias("term"))
-    corpus = staged_table(corpus.groupBy("term").agg(F.count("*").alias("in_corpus")), "term-counts")
-    all_words = corpus.agg(F.sum("in_corpus")).first()[0] or 1
-    chance = F.least(F.col("near_value") / all_words, F.lit(1.0))
-    share = F.least(F.col("places") / F.col("in_corpus"), F.lit(1.0))
+    corpus = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term")
+    chance = F.col("with_value") / F.lit(max(docs.count(), 1))
+    share = F.col("with_both") / F.col("with_term")
     telling = (
-        pairs.where(F.col("surroundings") >= SURROUNDINGS)
-        .join(near.groupBy(*value).agg(F.count("*").alias("near_value")), value)
-        .join(corpus, "term")
+        pairs.join(corpus.agg(F.count("*").alias("with_term")), "term")
         .where((chance < 1) & (F.log(share / chance) >= -DISCLOSURE * F.log(chance)))
         .select(*value, "term", (share == 1).alias("everything"))
     )
-    return (
-        near.join(telling, [*value, "term"])
-        .groupBy("row", F.col("term_start").alias("start"), F.col("term_end").alias("end"))
-        .agg(F.bool_or("everything").alias("everything"))
+    marked = staged_table(
+        mentions.join(telling, value).groupBy("row", "term").agg(F.bool_or("everything").alias("everything")),
+        "telling-words",
     )
+    held = texts.join(marked.select("row").distinct(), "row", "left_semi")
+    return _places(held).join(marked, ["row", "term"]).select("row", "start", "end", "everything")
 
 
 def find_personal_data(docs: DataFrame, key_col: str, text_col: str = "text") -> DataFrame:
     """Per row its ``spans``: kind, start, end and whether to remove, ordered by kind and start."""
     found = staged_table(find_by_form(docs, key_col, text_col), "personal-data")
-    terms = disclosing_terms(found, docs, text_col).select(
+    terms = disclosing_terms(found, docs, key_col, text_col).select(
         "row", F.lit(KINDS.index("term")).alias("kind"), "start", "end", "everything"
     )
     spans = found.select("row", "kind", "start", "end", F.lit(False).alias("everything")).unionByName(terms)
@@ -265,9 +249,9 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per row of ``documents`` the personal data found, as counts, a hash and a list of spans."""
     docs = read_table(spark, folder, "documents")
-    # The id is kept in the key, so that the texts are read once and never joined.
-    keyed = docs.select(F.struct("doc_id", F.monotonically_increasing_id()).alias("key"), "text")
-    found = find_personal_data(keyed, "key")
+    # The id is kept in the key, so that the result needs no join with the documents.
+    keyed = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("at")).alias("key"), "text")
+    found = find_personal_data(staged_table(keyed, "keyed-texts"), "key")
 
     def listed(spans: Column) -> Column:
         names = F.array(*map(F.lit, KINDS))

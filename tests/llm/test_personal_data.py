@@ -72,6 +72,24 @@ def test_words_that_stand_only_beside_one_value_are_removed(spark):
     assert any("Zebedee" in t for t in cleaned)
 
 
+def test_words_far_from_the_value_are_found(spark):
+    # Made-up texts: the name stands far before the address, with other addresses between them.
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choices(words, k=n))
+
+    texts = [f"Wilhelmina {prose(80)} x{i}@mail.example {prose(80)} quux@mail.example Wilhelmina" for i in range(5)]
+    texts += [prose(60) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, "r", "k") for i, t in enumerate(texts)], DOCS)
+    cleaned = {r.doc_id: r.text for r in sanitise(docs).collect()}
+    assert not any("Wilhelmina" in t for t in cleaned.values())
+    assert [cleaned[i] for i in range(5, len(texts))] == texts[5:]
+    spans = find_personal_data(docs, "doc_id").where("row = 0").first().spans
+    assert [texts[0][s.start : s.end] for s in spans if KINDS[s.kind] == "term"] == ["Wilhelmina"] * 2
+
+
 def test_overlapping_values_and_odd_rows(spark):
     rows = [
         (1, "é +4539 5787 6362 1486 and a@b.example", None, "k"),
