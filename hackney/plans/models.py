@@ -137,7 +137,8 @@ def fare_anomaly_scores(
     scale = scored.groupBy("rate_code_s").agg(
         (1.4826 * F.percentile_approx(F.abs("residual"), 0.5, 10_000)).alias("scale")
     )
-    scored = scored.join(scale, "rate_code_s", "left")
+    # A row per rate code. Dealing the trips by code would give most of them to one task.
+    scored = scored.join(F.broadcast(scale), "rate_code_s", "left")
     score = F.abs(F.col("residual")) / F.greatest(F.col("scale"), F.lit(0.01))
     out = scored.select(
         "service", "source_month", "pickup_time", "rate_code_id", "distance",

@@ -86,3 +86,9 @@ def test_an_absurd_fare_is_flagged(spark, sf0001, scratch_dir):
     ).collect()
     assert len(hit) == 1 and hit[0].flagged
     assert scores.where("flagged").count() < 0.05 * scores.count()
+
+
+def test_fare_scores_leave_trips_where_they_are(spark, sf0001):
+    scored = m.fare_anomaly_scores(spark, sf0001)
+    # Most trips have the same rate code, so a join that deals them by code fills one task.
+    assert "strategy=broadcast" in scored._jdf.queryExecution().optimizedPlan().toString()
