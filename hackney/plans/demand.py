@@ -234,9 +234,13 @@ def trips_in_progress_by_hour(
         F.greatest(start, first).alias("start"),
         F.least(end, after).alias("end"),
     ).where(F.col("start") < F.col("end"))
+    # Both events come from one pass, so the trips are cleaned once.
+    changes = [
+        F.struct(F.col(end).alias("hour_start"), F.lit(delta).alias("delta"))
+        for end, delta in (("start", 1), ("end", -1))
+    ]
     events = (
-        spans.select("service", F.col("start").alias("hour_start"), F.lit(1).alias("delta"))
-        .unionByName(spans.select("service", F.col("end").alias("hour_start"), F.lit(-1).alias("delta")))
+        spans.select("service", F.inline(F.array(*changes)))
         .groupBy("service", "hour_start")
         .agg(F.sum("delta").alias("delta"))
     )
