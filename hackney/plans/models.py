@@ -177,6 +177,8 @@ def zone_hour_demand_forecast(
     hourly = trips.groupBy("pickup_location_id", hour_start("pickup_time").alias("hour_start")).agg(
         F.count("*").alias("trips")
     )
+    # Read three times, for the profile, the locations and the actual pickups.
+    hourly = staged_table(hourly, "hourly-pickups")
     hours = spark.range(0, int((after - first).total_seconds() // 3600)).select(
         (ntz_literal(first) + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour_start")
     ).select(

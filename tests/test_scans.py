@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hackney.plans.demand import trips_in_progress_by_hour
 from hackney.plans.loading import month_rows
+from hackney.plans.models import zone_hour_demand_forecast
 from hackney.sources.lake import land_service, landed_trips
 from hackney.specs import FHV
 
@@ -28,3 +29,7 @@ def test_trips_in_progress_cleans_each_trip_once(spark, sf0001):
     plan = optimized_plan(trips_in_progress_by_hour(spark, sf0001))
     # Green and yellow are also read for their usual rate codes.
     assert plan.count("Relation [") == 5
+
+
+def test_the_forecast_reads_stored_hourly_pickups(spark, sf0001):
+    assert "tpep_pickup_datetime" not in optimized_plan(zone_hour_demand_forecast(spark, sf0001))
