@@ -19,6 +19,12 @@ def test_repeated_windows_match_a_plain_count():
         assert quality.repeated_window_words(words) == len(found)
 
 
+def test_texts_are_judged_once(spark, capsys):
+    docs = spark.createDataFrame([(1, PROSE)], "doc_id long, text string")
+    quality.keep_good_documents(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_bad_lines_go_and_bad_documents_are_rejected(spark):
     menu = "Home | News | Sport | Weather | About | Contact | Login"
     shouting = " ".join(f"BUY{i}!!" for i in range(40))
