@@ -26,6 +26,7 @@ from hackney.operators.cleaning import (
     check_raw_columns,
     normalise_values,
 )
+from hackney.operators.dealing import tasks_for
 from hackney.operators.zones import zone_conflicts
 from hackney.plans.trips import (
     ALL_SERVICES,
@@ -83,13 +84,16 @@ def duplicate_rows_by_file(
 ) -> DataFrame:
     """Per service and monthly file: rows, distinct rows and exact repeats.
 
-    Equal rows are first counted per distinct row; the partial aggregate
-    collapses repeats on each task before the shuffle.
+    Nearly all rows differ, so a task that groups them holds them all. They are first dealt
+    by a hash of their values to as many tasks as their number asks for; equal rows meet there.
     """
     parts = []
     for service in ALL_SERVICES:
         raw = raw_trips(spark, folder, service)
-        per_row = raw.groupBy(*raw.columns).agg(F.count("*").alias("n"))
+        dealt = raw.withColumn("deal", F.xxhash64(*raw.columns)).repartition(
+            tasks_for(spark, raw.count()), "deal"
+        )
+        per_row = dealt.groupBy("deal", *raw.columns).agg(F.count("*").alias("n"))
         parts.append(
             per_row.groupBy(SOURCE_FILE)
             .agg(F.sum("n").alias("raw_rows"), F.count("*").alias("distinct_rows"))
