@@ -165,3 +165,12 @@ def test_jobs_read_loaded_tables(spark, sf0001, scratch_dir):
         from_raw = sorted(map(repr, job(spark, sf0001).collect()))
         from_tables = sorted(map(repr, job(spark, wh).collect()))
         assert from_raw == from_tables
+
+
+def test_rows_of_a_month_are_told_by_the_start_of_the_name(spark, capsys):
+    names = [f"green_tripdata_2019-{month}-000.csv" for month in ("01", "02", "03")]
+    raw = spark.createDataFrame([(name,) for name in names], "source_file string")
+    found = L.month_rows(raw, GREEN, "2019-01", "2019-03")
+    assert sorted(r.source_file for r in found.collect()) == [names[0], names[2]]
+    found.explain()
+    assert "regexp_extract" not in capsys.readouterr().out
