@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hackney.functions.labels import EPOCH_TEXT, seconds_between
+from hackney.operators.dealing import tasks_for
 from hackney.plans.demand import located_ends
 from hackney.plans.trips import (
     ALL_SERVICES,
@@ -23,17 +24,18 @@ from hackney.plans.trips import (
     all_trips,
     cleaned_service,
 )
-from hackney.sources.raw import read_table
+from hackney.sources.raw import raw_trips, read_table
 from hackney.specs import SOURCE_MONTH, ZONE_EXTENTS_TABLE
 
 
-def waiting_times(ends: DataFrame) -> DataFrame:
+def waiting_times(ends: DataFrame, tasks: int | None = None) -> DataFrame:
     """How long vehicles wait per service, location and day, first come, first served.
 
     ``ends`` has service, side (pickup or dropoff), location_id and time. A day's departures
     that find no vehicle are as many as the greatest surplus of departures over arrivals so
     far. So running counts tell which departures are served, and the nth of them takes the
-    nth vehicle: both get the same number, by which they meet.
+    nth vehicle: both get the same number, by which they meet. Places and days are dealt to
+    ``tasks`` tasks, by default as many as the session's setting says.
     """
     place = ["service", "location_id", "date"]
     departs = F.col("side") == "pickup"
@@ -41,9 +43,11 @@ def waiting_times(ends: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*place).orderBy("time", F.col("side") == "pickup")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    dated = ends.withColumn("date", F.to_date("time"))
+    if tasks:
+        dated = dated.repartition(tasks, *place)
     numbered = (
-        ends.withColumn("date", F.to_date("time"))
-        .withColumn("departed", F.count_if(departs).over(so_far))
+        dated.withColumn("departed", F.count_if(departs).over(so_far))
         .withColumn("arrived", F.count_if(~departs).over(so_far))
         .withColumn("surplus", F.when(departs, F.col("departed") - F.col("arrived")))
         .withColumn("unserved", F.greatest(F.max("surplus").over(so_far), F.lit(0)))
@@ -75,7 +79,10 @@ def vehicle_waiting_times(
     spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Waiting times of the vehicles of all services, per location and day."""
-    return waiting_times(located_ends(all_trips(spark, folder, ALL_SERVICES, year)))
+    ends = located_ends(all_trips(spark, folder, ALL_SERVICES, year))
+    # A trip has two ends. Few raw rows are set aside, and counting them reads no values.
+    rows = 2 * sum(raw_trips(spark, folder, service).count() for service in ALL_SERVICES)
+    return waiting_times(ends, tasks_for(spark, rows))
 
 
 SHARE_SECONDS = 5 * 60
